@@ -15,14 +15,14 @@ from tidemark.functions.keys import collated
 from tidemark.operators.cdc import snapshot_position, table_as_image
 from tidemark.schemas import ASSIGNMENT_FIELDS
 
-STATE_COLUMNS = ["id", "last_seq", "deleted"] + list(ASSIGNMENT_FIELDS)
+STATE_COLUMNS = ["id", "last_seq", "deleted"] + [f for f in ASSIGNMENT_FIELDS if f != "id"]
 
 
 def snapshot_state(snapshot: DataFrame) -> DataFrame:
     """Initial per-id state from a snapshot read at its captured position."""
     return snapshot.select(
         F.col("id"), F.col("captured_seq").cast("long").alias("last_seq"), F.lit(False).alias("deleted"),
-        *[c.alias(f) for c, f in zip(table_as_image(snapshot, "after"), ASSIGNMENT_FIELDS)])
+        *[c.alias(f) for c, f in zip(table_as_image(snapshot, "after"), ASSIGNMENT_FIELDS) if f != "id"])
 
 
 def change_state(events: DataFrame) -> DataFrame:
@@ -31,7 +31,7 @@ def change_state(events: DataFrame) -> DataFrame:
     deleted = (F.col("op") == "d") | ~F.col("has_after")
     return events.where(rid.isNotNull()).select(
         rid.alias("id"), F.col("seq").alias("last_seq"), deleted.alias("deleted"),
-        *[F.when(~deleted, F.col(f"after_{f}")).alias(f) for f in ASSIGNMENT_FIELDS])
+        *[F.when(~deleted, F.col(f"after_{f}")).alias(f) for f in ASSIGNMENT_FIELDS if f != "id"])
 
 
 def merge_state(state: DataFrame, changes: DataFrame) -> DataFrame:

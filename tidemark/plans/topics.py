@@ -32,6 +32,28 @@ def _registry(spark, root):
     return read_table(spark, root, "registry_schemas")
 
 
+# What delivery_counts returns, stated in SQL over the topic_records table.
+DELIVERY_COUNTS_SQL = """
+SELECT topic, partition, count(*) AS records, count(*) FILTER (WHERE key IS NULL) AS keyless,
+       min("offset") AS min_offset, max("offset") AS max_offset,
+       min("timestamp") AS first_ts, max("timestamp") AS last_ts
+FROM topic_records GROUP BY topic, partition
+"""
+
+# What read_partitions returns for topic 'purchases' and partitions 0 and 3.
+READ_PARTITIONS_SQL = """
+SELECT key, value, topic, partition, "offset", "timestamp" FROM topic_records
+WHERE topic = 'purchases' AND partition IN (0, 3)
+"""
+
+# What compact_accounts_topic returns: the highest-offset record per partition and key.
+COMPACT_ACCOUNTS_SQL = """
+SELECT partition, key, "offset", value, "timestamp" FROM (
+  SELECT *, row_number() OVER (PARTITION BY partition, key ORDER BY "offset" DESC) AS rn
+  FROM topic_records WHERE topic = 'accounts' AND key IS NOT NULL) WHERE rn = 1
+"""
+
+
 def delivery_counts(spark: SparkSession, root: str) -> DataFrame:
     return TP.delivery_counts(_topic(spark, root))
 

@@ -18,6 +18,9 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Constraint inference explodes on the wide, aliased projections of decoded
+    # change images; the jobs push their filters explicitly instead.
+    "spark.sql.constraintPropagation.enabled": "false",
 }
 
 
@@ -37,8 +40,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 
 
 def ensure_utc(spark: SparkSession) -> None:
-    """Jobs interpret every instant in UTC."""
+    """Jobs interpret every instant in UTC and plan without constraint inference."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.constraintPropagation.enabled", "false")
 
 
 def shared_dir(spark: SparkSession) -> str:
