@@ -27,7 +27,8 @@ def zigzag_varint(n: Column, max_bytes: int = 10) -> Column:
     for i in range(max_bytes):
         rest = F.shiftrightunsigned(z, 7 * i)
         group = rest.bitwiseAND(F.lit(127))
-        more = F.shiftrightunsigned(z, 7 * (i + 1)) != 0
+        # The last group never continues (shift distances are taken mod 64).
+        more = (F.shiftrightunsigned(z, 7 * (i + 1)) != 0) if i < max_bytes - 1 else F.lit(False)
         byte = F.when(more, group.bitwiseOR(F.lit(128))).otherwise(group)
         hexed = F.lpad(F.hex(byte), 2, "0")
         parts.append(hexed if i == 0 else F.when(rest != 0, hexed))
