@@ -37,7 +37,7 @@ def test_tables_encode_and_decode(spark, ranks):
     got = {r.doc_id: r for r in decode_texts(encode_texts(docs, ranks), ranks).collect()}
     for i, text in enumerate(all_texts):
         assert got[i].text == (text or "") and got[i].n_tokens == len(got[i].ids) // 4
-        if i != len(texts()) + 1:  # one very long word takes the reference too long
+        if i != len(all_texts) - 2:  # one very long word takes the reference too long
             assert np.frombuffer(bytes(got[i].ids), "<u4").tolist() == own.encode_ordinary(text or "")
 
 

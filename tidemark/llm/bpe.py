@@ -2,9 +2,9 @@
 
 A piece's encoding is the one sequence of tokens in which every two neighbours would stay apart if encoded
 alone.  So the last token of each prefix follows from the last tokens of shorter prefixes, and the merges
-compile into a finite-state transducer.  A state holds, for every place where a token could still begin, the
-tokens that lead there; what all of them share is emitted.  States are made when first met and then reused,
-so each byte costs one lookup.  No token waits longer than the vocabulary's longest one.
+compile into a finite-state transducer.  A state holds every place where a token may have begun, with the token
+before it.  States are made when first met and then reused, so a byte costs one lookup.  A token is final once
+all those places agree on it, and they never lie further back than the vocabulary's longest token.
 """
 
 from __future__ import annotations
@@ -21,7 +21,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pieces and states kept per task; beyond that, the tables start anew.
-MOST_PIECES, MOST_STATES = 1_000_000, 200_000
+MOST_PIECES, MOST_STATES = 1_000_000, 500_000
+#: Bytes of one piece read before its final tokens are emitted.
+HELD = 4096
 DECODED_AT_ONCE = 65_536
 
 
@@ -42,58 +44,66 @@ class Transducer:
         self.clear()
 
     def clear(self) -> None:
-        # A state: (bytes read since each possible start, tokens leading there), longest first, and the last token emitted.
-        self.states: list[tuple] = [(((b"", ()),), None)]
+        # A state holds each place where a token may have begun: the bytes read since, and the token before it.
+        self.states: list[tuple] = [((b"", -1),)]
         self.number = {self.states[0]: 0}
-        self.moves: list[dict[int, tuple[int, tuple[int, ...]]]] = [{}]
+        self.moves: list[dict[int, tuple[int, int]]] = [{}]
 
     def merged(self, data: bytes) -> list[int]:
         """The definition: join the neighbours of lowest rank, the first of them, until none can be joined."""
-        parts = [data[i: i + 1] for i in range(len(data))]
-        while len(parts) > 1:
-            rank, i = min((self.ranks.get(parts[i] + parts[i + 1], 1 << 60), i) for i in range(len(parts) - 1))
-            if rank == 1 << 60:
-                break
+        parts, none = [data[i: i + 1] for i in range(len(data))], 1 << 60
+        rank = [self.ranks.get(a + b, none) for a, b in zip(parts, parts[1:])]
+        while rank and (least := min(rank)) < none:
+            i = rank.index(least)
             parts[i: i + 2] = [parts[i] + parts[i + 1]]
+            del rank[i]
+            for k in range(max(0, i - 1), min(i + 1, len(rank))):
+                rank[k] = self.ranks.get(parts[k] + parts[k + 1], none)
         return [self.ranks[p] for p in parts]
 
-    def _fits(self, before: int | None, token: int) -> bool:
-        """Whether merging ever makes the token, and leaves it beside the one before."""
+    def _fits(self, before: int, token: int) -> bool:
+        """Whether merging ever makes the token, and leaves it beside the one before (-1: none)."""
         if token not in self.whole:
             self.whole[token] = self.merged(self.bytes[token]) == [token]
-        if before is None or not self.whole[token]:
+        if before < 0 or not self.whole[token]:
             return self.whole[token]
         if (before, token) not in self.apart:
             self.apart[before, token] = self.merged(self.bytes[before] + self.bytes[token]) == [before, token]
         return self.apart[before, token]
 
-    def _move(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
-        threads, last = self.states[state]
-        grown = [(read + bytes([byte]), path) for read, path in threads]
-        ends = next(path + (self.ranks[read],) for read, path in grown
-                    if read in self.ranks and self._fits(path[-1] if path else last, self.ranks[read]))
-        grown = [(read, path) for read, path in grown if read in self.starts] + [(b"", ends)]
-        shared = 0
-        while all(len(path) > shared and path[shared] == ends[shared] for _, path in grown):
-            shared += 1
-        new = (tuple((read, path[shared:]) for read, path in grown), ends[shared - 1] if shared else last)
+    def _move(self, state: int, byte: int) -> tuple[int, int]:
+        """The next state, and the token that ends the encoding of what is read so far."""
+        grown = [(read + bytes([byte]), before) for read, before in self.states[state]]
+        token = next(self.ranks[read] for read, before in grown if read in self.ranks and self._fits(before, self.ranks[read]))
+        new = (*((read, before) for read, before in grown if read in self.starts), (b"", token))
         if new not in self.number:
             self.number[new] = len(self.states)
             self.states.append(new)
             self.moves.append({})
-        self.moves[state][byte] = self.number[new], ends[:shared]
+        self.moves[state][byte] = self.number[new], token
         return self.moves[state][byte]
 
+    def _back(self, last: list[int], at: int) -> Iterator[tuple[int, int]]:
+        """The tokens that lead to a place, from the last one, each with the place where it ends."""
+        while at:
+            yield at, last[at - 1]
+            at -= len(self.bytes[last[at - 1]])
+
     def encode(self, piece: bytes) -> list[int]:
         if piece in self.ranks:
             return [self.ranks[piece]]
         if len(self.states) > MOST_STATES:
             self.clear()
-        state, out = 0, []
-        for at, byte in enumerate(piece):
-            state, emitted = self.moves[state].get(byte) or self._move(state, byte)
-            out += emitted
-        return [*out, *self.states[state][0][-1][1]]
+        state, last, out = 0, [], []
+        for byte in piece:
+            state, token = self.moves[state].get(byte) or self._move(state, byte)
+            last.append(token)
+            if len(last) == HELD:  # emit what all places where a token may have begun have in common
+                paths = [set(self._back(last, len(last) - len(read))) for read, _ in self.states[state]]
+                shared = sorted(set.intersection(*paths))
+                out += [t for _, t in shared]
+                last = last[shared[-1][0] if shared else 0:]
+        return out + [t for _, t in self._back(last, len(last))][::-1]
 
 
 def encode_texts(docs: DataFrame, ranks: dict[bytes, int], pattern: str = PATTERN) -> DataFrame:
