@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import base64
 import codecs
+import sys
 from collections.abc import Iterator
+from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType, StructField, StructType
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Pieces and states kept per task; beyond that, the tables start anew.
-MOST_PIECES, MOST_STATES = 1_000_000, 500_000
+#: Pieces and states kept per worker process; beyond that, the tables start anew.
+MOST_PIECES, MOST_STATES = 800_000, 400_000
 #: Bytes of one piece read before its final tokens are emitted.
 HELD = 4096
 DECODED_AT_ONCE = 65_536
@@ -38,7 +40,8 @@ class Transducer:
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self.ranks, self.bytes = ranks, {i: t for t, i in ranks.items()}
-        self.starts = {t[:n] for t in ranks for n in range(1, len(t) + 1)}
+        #: Every beginning of a token, with its rank if it is one itself.
+        self.starts = {t[:n]: -1 for t in ranks for n in range(1, len(t))} | ranks
         self.apart: dict[tuple[int, int], bool] = {}
         self.whole: dict[int, bool] = {}
         self.clear()
@@ -73,9 +76,15 @@ class Transducer:
 
     def _move(self, state: int, byte: int) -> tuple[int, int]:
         """The next state, and the token that ends the encoding of what is read so far."""
-        grown = [(read + bytes([byte]), before) for read, before in self.states[state]]
-        token = next(self.ranks[read] for read, before in grown if read in self.ranks and self._fits(before, self.ranks[read]))
-        new = (*((read, before) for read, before in grown if read in self.starts), (b"", token))
+        token, grown, more = -1, [], bytes([byte])
+        for read, before in self.states[state]:
+            read += more
+            rank = self.starts.get(read)
+            if rank is not None:
+                grown.append((read, before))
+                if rank >= 0 > token and self._fits(before, rank):
+                    token = rank
+        new = (*grown, (b"", token))
         if new not in self.number:
             self.number[new] = len(self.states)
             self.states.append(new)
@@ -106,6 +115,15 @@ class Transducer:
         return out + [t for _, t in self._back(last, len(last))][::-1]
 
 
+def _shared_machine(ranks: dict[bytes, int]) -> tuple[Transducer, dict[str, bytes]]:
+    """The transducer and encoded pieces of this worker process, which its tasks go on compiling."""
+    held = sys.modules.setdefault("tidemark_encoders", ModuleType("tidemark_encoders")).__dict__
+    vocabulary = hash(frozenset(ranks.items()))
+    if held.get("vocabulary") != vocabulary:
+        held.update(vocabulary=vocabulary, machine=(Transducer(ranks), {}))
+    return held["machine"]
+
+
 def encode_texts(docs: DataFrame, ranks: dict[bytes, int], pattern: str = PATTERN) -> DataFrame:
     """``(doc_id, ids, n_tokens)`` for every row and whole text; other columns are ignored.
 
@@ -113,7 +131,7 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], pattern: str = PATTER
     is encoded by itself, and text like a special token is ordinary text.  Null texts count as empty.
     """
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split, machine, known = regex.compile(pattern), Transducer(ranks), {}
+        split, (machine, known) = regex.compile(pattern), _shared_machine(ranks)
         for batch in batches:
             out = []
             for text in batch["text"].to_pylist():
