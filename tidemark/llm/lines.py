@@ -51,10 +51,12 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         out = []
         for doc, mark, text in zip(*(c.to_pylist() for c in batch.columns)):
-            out += [(doc, mark, no, *chunk) for no, chunk in enumerate(chunks(text))]
+            # A first row without text stays whatever else goes, and holds the number of lines.
+            out.append((doc, mark, -1, "", 0, False, -text.count("\n") - 1))
+            out += [(doc, mark, no, chunk, skip, free, chunk.count("\n", skip) + 1) for no, (chunk, skip, free) in enumerate(chunks(text))]
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
-            list(zip(*out)) or [[]] * 6, (pa.int64(), pa.int64(), pa.int32(), pa.string(), pa.int32(), pa.bool_()))],
-            ["doc_id", "mark", "no", "chunk", "skip", "free"])
+            list(zip(*out)) or [[]] * 7, (pa.int64(), pa.int64(), pa.int32(), pa.string(), pa.int32(), pa.bool_(), pa.int32()))],
+            ["doc_id", "mark", "no", "chunk", "skip", "free", "lines"])
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -66,15 +68,11 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """
     docs = docs.drop("removed_lines").withColumn("_mark", F.xxhash64("text"))
     pieces = docs.where("text is not null").select("doc_id", "_mark", "text").mapInArrow(
-        _cut, "doc_id long, mark long, no int, chunk string, skip int, free boolean")
-    place = F.struct("doc_id", "mark", "no")
+        _cut, "doc_id long, mark long, no int, chunk string, skip int, free boolean, lines int")
+    place = F.struct("doc_id", "mark", "no", "lines")
     firsts = (pieces.withColumn("own", F.when(~F.col("free"), place)).groupBy(F.xxhash64("chunk", "skip", "own").alias("hash"), "chunk", "skip", "own")
               .agg(F.min(place).alias("first")).select("first.*", F.substr("chunk", F.col("skip") + 1).alias("chunk")))
-    texts = (firsts.groupBy("doc_id", "mark").agg(F.array_sort(F.collect_list(F.struct("no", "chunk"))).alias("held"))
-             .select(F.col("doc_id").alias("_doc"), F.col("mark").alias("_m"), F.array_join("held.chunk", "\n").alias("_left")))
-    lines = lambda c: F.when(F.col(c).isNull(), 0).otherwise(F.length(c) - F.length(F.translate(c, "\n", "")) + 1)
-    sized = docs.withColumn("_lines", lines("text")).withColumn("_null", F.col("text").isNull())
-    joined = sized.drop("text").join(texts, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("_mark") == F.col("_m")), "left")
-    left = F.when(~F.col("_null"), F.coalesce("_left", F.lit("")))
-    return joined.withColumn("text", left).select(*[c for c in docs.columns if c != "_mark"],
-                                                  (F.col("_lines") - lines("_left")).cast("int").alias("removed_lines"))
+    texts = (firsts.groupBy("doc_id", "mark").agg(F.array_sort(F.collect_list(F.struct("no", "chunk"))).alias("held"), (-F.sum("lines")).cast("int").alias("removed_lines"))
+             .select(F.col("doc_id").alias("_doc"), F.col("mark").alias("_m"), F.array_join(F.slice("held.chunk", 2, 1 << 30), "\n").alias("text"), "removed_lines"))
+    joined = docs.drop("text").join(texts, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("_mark") == F.col("_m")), "left")
+    return joined.select(*[c for c in docs.columns if c != "_mark"], F.coalesce("removed_lines", F.lit(0)).alias("removed_lines"))
