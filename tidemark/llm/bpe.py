@@ -23,7 +23,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pieces and states kept per worker process; beyond that, the tables start anew.
-MOST_PIECES, MOST_STATES = 800_000, 400_000
+MOST_PIECES, MOST_STATES = 300_000, 250_000
 #: Bytes of one piece read before its final tokens are emitted.
 HELD = 4096
 DECODED_AT_ONCE = 65_536
@@ -40,17 +40,27 @@ class Transducer:
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self.ranks, self.bytes = ranks, {i: t for t, i in ranks.items()}
-        #: Every beginning of a token, with its rank if it is one itself.
-        self.starts = {t[:n]: -1 for t in ranks for n in range(1, len(t))} | ranks
+        #: The tokens' common beginnings as a tree: node and byte give the next node; a node has a depth and maybe a rank.
+        self.child: dict[int, int] = {}
+        self.depth, self.rank = [0], [-1]
+        for token, rank in ranks.items():
+            node = 0
+            for depth, byte in enumerate(token, 1):
+                after = self.child.setdefault(node << 8 | byte, len(self.depth))
+                if after == len(self.depth):
+                    self.depth.append(depth)
+                    self.rank.append(-1)
+                node = after
+            self.rank[node] = rank
         self.apart: dict[tuple[int, int], bool] = {}
         self.whole: dict[int, bool] = {}
         self.clear()
 
     def clear(self) -> None:
-        # A state holds each place where a token may have begun: the bytes read since, and the token before it.
-        self.states: list[tuple] = [((b"", -1),)]
+        # A state holds each place where a token may have begun, as the node read to since and the token before it.
+        self.states: list[tuple[int, ...]] = [(0, -1)]
         self.number = {self.states[0]: 0}
-        self.moves: list[dict[int, tuple[int, int]]] = [{}]
+        self.moves: dict[int, int] = {}  # state and byte to the next state
 
     def merged(self, data: bytes) -> list[int]:
         """The definition: join the neighbours of lowest rank, the first of them, until none can be joined."""
@@ -74,23 +84,21 @@ class Transducer:
             self.apart[before, token] = self.merged(self.bytes[before] + self.bytes[token]) == [before, token]
         return self.apart[before, token]
 
-    def _move(self, state: int, byte: int) -> tuple[int, int]:
-        """The next state, and the token that ends the encoding of what is read so far."""
-        token, grown, more = -1, [], bytes([byte])
-        for read, before in self.states[state]:
-            read += more
-            rank = self.starts.get(read)
-            if rank is not None:
-                grown.append((read, before))
-                if rank >= 0 > token and self._fits(before, rank):
-                    token = rank
-        new = (*grown, (b"", token))
-        if new not in self.number:
-            self.number[new] = len(self.states)
-            self.states.append(new)
-            self.moves.append({})
-        self.moves[state][byte] = self.number[new], token
-        return self.moves[state][byte]
+    def _move(self, state: int, byte: int) -> int:
+        """The next state; its last entry is the token that ends the encoding of what is read so far."""
+        token, new, old = -1, [], self.states[state]
+        for k in range(0, len(old), 2):
+            node = self.child.get(old[k] << 8 | byte)
+            if node is not None:
+                new += (node, old[k + 1])
+                if self.rank[node] >= 0 > token and self._fits(old[k + 1], self.rank[node]):
+                    token = self.rank[node]
+        key = (*new, 0, token)
+        after = self.number.setdefault(key, len(self.states))
+        if after == len(self.states):
+            self.states.append(key)
+        self.moves[state << 8 | byte] = after
+        return after
 
     def _back(self, last: list[int], at: int) -> Iterator[tuple[int, int]]:
         """The tokens that lead to a place, from the last one, each with the place where it ends."""
@@ -105,10 +113,10 @@ class Transducer:
             self.clear()
         state, last, out = 0, [], []
         for byte in piece:
-            state, token = self.moves[state].get(byte) or self._move(state, byte)
-            last.append(token)
+            state = self.moves.get(state << 8 | byte) or self._move(state, byte)
+            last.append(self.states[state][-1])
             if len(last) == HELD:  # emit what all places where a token may have begun have in common
-                paths = [set(self._back(last, len(last) - len(read))) for read, _ in self.states[state]]
+                paths = [set(self._back(last, len(last) - self.depth[node])) for node in self.states[state][::2]]
                 shared = sorted(set.intersection(*paths))
                 out += [t for _, t in shared]
                 last = last[shared[-1][0] if shared else 0:]
