@@ -100,9 +100,10 @@ def frame_header(schema_id: int) -> Column:
 
 
 def frame_schema_id(value: Column) -> Column:
-    """The 4-byte big-endian id of a framed value; null when shorter than 5 bytes or not magic 0."""
+    """The 4-byte big-endian id of a framed value, as a signed integer; null when shorter than 5 bytes or not magic 0."""
     ok = (F.octet_length(value) >= 5) & (F.substring(value, 1, 1) == F.lit(FRAME_MAGIC))
-    return F.when(ok, F.conv(F.hex(F.substring(value, 2, 4)), 16, 10).cast("long").cast("int"))
+    id_ = F.conv(F.hex(F.substring(value, 2, 4)), 16, 10).cast("long")
+    return F.when(ok, (id_ - F.when(id_ >= 2**31, 2**32).otherwise(0)).cast("int"))
 
 
 # ---- decoding (runs inside executor tasks, one record at a time within an Arrow batch) ----
@@ -125,6 +126,8 @@ def _read_long(buf: bytes, pos: int) -> tuple[int, int]:
         shift += 7
         if shift > 63:
             raise AvroDecodeError("varint too long")
+    if acc >> 64:
+        raise AvroDecodeError("varint beyond 64 bits")
     return (acc >> 1) ^ -(acc & 1), pos
 
 

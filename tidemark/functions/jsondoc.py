@@ -17,11 +17,22 @@ def string_leaves(doc: Column) -> Column:
 
 
 def mentions(doc: Column, pattern: Column) -> Column:
-    """Whether any string value matches the LIKE pattern (% any run, _ any one character).
+    """Whether any string value matches the LIKE pattern (% any run, _ any one character, a backslash itself).
 
     A null document mentions nothing.
     """
-    return F.coalesce(F.exists(string_leaves(doc), lambda x: F.like(x, pattern)), F.lit(False))
+    return F.coalesce(F.exists(string_leaves(doc), lambda x: F.like(x, F.replace(pattern, F.lit("\\"), F.lit("\\\\")))), F.lit(False))
+
+
+def is_json(text: Column) -> Column:
+    """Whether a text is one whole JSON document.
+
+    The parser ignores what follows the first value, so the text must also parse as an array's only element
+    and as an object's field; further text breaks one of them.
+    """
+    field = F.try_parse_json(F.concat(F.lit('{"a":'), text, F.lit(',"b":0}')))
+    element = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    return field.isNotNull() & element.isNotNull()
 
 
 def append_entry(doc: Column, entry_json: Column) -> Column:

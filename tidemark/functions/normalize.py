@@ -34,7 +34,7 @@ def is_json_number(v: Column) -> Column:
 def flag_from_variant(v: Column) -> Column:
     """Boolean flag from a JSON value held as variant (absent -> true)."""
     kind = variant_kind(v)
-    num = F.when(kind.rlike(_NUMBER_TYPES), F.variant_get(v, "$", "decimal(38,9)"))
+    num = F.when(kind.rlike(_NUMBER_TYPES), F.try_variant_get(v, "$", "decimal(38,9)"))
     truncated = num - (num % F.lit(1))
     low32_nonzero = F.pmod(truncated, F.lit(4294967296)) != 0
     return (F.when(kind == "BOOLEAN", F.variant_get(v, "$", "boolean"))
@@ -57,11 +57,16 @@ def instant_from_string(s: Column) -> Column:
     return F.when(s.rlike(ISO_INSTANT_PATTERN), floor_to_millis(F.try_to_timestamp(s)))
 
 
+def _from_millis(ms: Column) -> Column:
+    """Epoch milliseconds -> timestamp; null beyond the years 0001 to 9999."""
+    return F.when(ms.between(-62135596800000, 253402300799999), F.timestamp_millis(ms.try_cast("long")))
+
+
 def instant_from_variant(v: Column) -> Column:
     """JSON number (epoch ms) or ISO instant string held as variant -> timestamp; null if invalid."""
     kind = variant_kind(v)
-    ms = F.floor(F.when(kind.rlike(_NUMBER_TYPES), F.variant_get(v, "$", "decimal(38,9)")))
-    return (F.when(kind.rlike(_NUMBER_TYPES), F.timestamp_millis(ms.cast("long")))
+    ms = F.floor(F.when(kind.rlike(_NUMBER_TYPES), F.try_variant_get(v, "$", "decimal(38,9)")))
+    return (F.when(kind.rlike(_NUMBER_TYPES), _from_millis(ms))
             .when(kind == "STRING", instant_from_string(F.variant_get(v, "$", "string"))))
 
 
@@ -81,7 +86,7 @@ def loose_parts(v: Column, name: str) -> list[Column]:
 
 def _num(name: str) -> Column:
     kind = F.col(f"{name}__kind")
-    return F.when(kind.rlike(_NUMBER_TYPES), F.variant_get(F.col(f"{name}__v"), "$", "decimal(38,9)"))
+    return F.when(kind.rlike(_NUMBER_TYPES), F.try_variant_get(F.col(f"{name}__v"), "$", "decimal(38,9)"))
 
 
 def flag_from_parts(name: str) -> Column:
@@ -97,5 +102,5 @@ def flag_from_parts(name: str) -> Column:
 def instant_from_parts(name: str) -> Column:
     kind, v = F.col(f"{name}__kind"), F.col(f"{name}__v")
     text = F.when(kind == "STRING", F.variant_get(v, "$", "string"))
-    return (F.when(kind.rlike(_NUMBER_TYPES), F.timestamp_millis(F.floor(_num(name)).cast("long")))
+    return (F.when(kind.rlike(_NUMBER_TYPES), _from_millis(F.floor(_num(name))))
             .when(text.rlike(ISO_INSTANT_PATTERN), floor_to_millis(F.try_to_timestamp(text))))

@@ -2,8 +2,8 @@
 
 One parse of the JSON text per row feeds everything: the captured-table test,
 the rejects with all their reasons, and the normalised image columns.  Rows
-repeating a log position count once: the first arrival wins and carries the
-earliest arrival time of all copies.
+repeating a log position count once: the first arrival wins, of equal arrivals
+the one whose text has the smallest digest, and carries the earliest arrival time of all copies.
 """
 
 from __future__ import annotations
@@ -81,17 +81,20 @@ def classify_changes(raw: DataFrame) -> DataFrame:
     values = _stage_values(considered.select(*_stage_parts(env)))
     with_reasons = values.withColumn("reasons", _stage_reasons())
     return with_reasons.select(
-        "seq", "arrived_at", "captured", "reasons",
+        "seq", "arrived_at", F.xxhash64("value").alias("copy"), "captured", "reasons",
         F.when(F.size("reasons") > 0, F.col("value")).alias("value"),
         *EVENT_COLUMNS[1:])
 
 
 def first_per_seq(classified: DataFrame) -> DataFrame:
-    """Collapse repeated deliveries: one row per seq (earliest arrival), with ``first_arrival``."""
-    payload = [c for c in classified.columns if c not in ("seq", "arrived_at")]
+    """Collapse repeated deliveries: one row per seq (earliest arrival), with ``first_arrival``.
+
+    Copies arriving together are ordered by ``copy``, a digest of their text.
+    """
+    payload = [c for c in classified.columns if c not in ("seq", "arrived_at", "copy")]
     return (classified
             .groupBy("seq")
-            .agg(F.min_by(F.struct(*payload), F.col("arrived_at")).alias("_e"),
+            .agg(F.min_by(F.struct(*payload), F.struct("arrived_at", "copy")).alias("_e"),
                  F.min("arrived_at").alias("first_arrival"))
             .select("seq", "first_arrival", "_e.*"))
 
@@ -103,12 +106,11 @@ def _valid(classified: DataFrame) -> Column:
 def decode_envelopes(raw: DataFrame, with_arrival: bool = False) -> DataFrame:
     """Valid captured events, one per seq, flattened and normalised.
 
-    Copies of a seq carry the same text and so the same verdict; the verdict
-    is applied before collapsing copies so only valid events are shuffled.
+    Copies of a seq may differ, so the one that counts is chosen before the verdict.
     """
-    c = classify_changes(raw)
-    valid = c.where(_valid(c)).select("seq", "arrived_at", *EVENT_COLUMNS[1:])
-    d = first_per_seq(valid)
+    c = classify_changes(raw).drop("value")
+    d = first_per_seq(c)
+    d = d.where(_valid(d))
     cols = list(EVENT_COLUMNS) + (["first_arrival"] if with_arrival else [])
     return d.select(*cols)
 
@@ -116,8 +118,15 @@ def decode_envelopes(raw: DataFrame, with_arrival: bool = False) -> DataFrame:
 def split_valid_changes(raw: DataFrame) -> DataFrame:
     """Rejected seqs with every reason and the raw value."""
     c = classify_changes(raw)
-    bad = c.where(~_valid(c)).select("seq", "arrived_at", "reasons", "value")
-    return first_per_seq(bad).select("seq", F.array_sort("reasons").alias("reasons"), "value")
+    d = first_per_seq(c.select("seq", "arrived_at", "copy", "captured", "reasons", "value"))
+    return d.where(~_valid(d)).select("seq", F.array_sort("reasons").alias("reasons"), "value")
+
+
+def _per_image(captured: DataFrame, entries: list[Column]) -> DataFrame:
+    """One row per entry whose image is present, all from the one copy of a seq that counts."""
+    copies = captured.select("seq", F.struct("arrived_at", F.xxhash64("value")).alias("_order"), F.array(*entries).alias("_entries"))
+    return (copies.groupBy("seq").agg(F.min_by("_entries", "_order").alias("_entries"))
+            .select("seq", F.inline("_entries")).where("present").drop("present"))
 
 
 def normalize_flags_report(raw: DataFrame) -> DataFrame:
@@ -125,42 +134,28 @@ def normalize_flags_report(raw: DataFrame) -> DataFrame:
     p = parse_envelopes(raw)
     env = F.col(PARSED)
     texts = F.from_json("value", "struct<before:struct<enabled:string>,after:struct<enabled:string>>")
-    cap = p.where(is_captured(env)).withColumn("_txt", texts)
-    rows = []
+    entries = []
     for image in ("before", "after"):
-        img = env[image]
-        v = img[FLAG_FIELD]
+        v = env[image][FLAG_FIELD]
         kind = F.schema_of_variant(v)
         raw_text = (F.when(v.isNull(), F.lit(None).cast("string"))
                     .when(kind == "STRING", F.to_json(v))
                     .when(kind == "VOID", F.lit("null"))
                     .otherwise(F.col("_txt")[image][FLAG_FIELD]))
-        rows.append(cap.where(img.isNotNull()).select(
-            "seq", "arrived_at", F.lit(image).alias("image"), raw_text.alias("raw"),
-            flag_from_variant(v).alias("enabled")))
-    both = rows[0].unionByName(rows[1])
-    return (both.groupBy("seq", "image")
-            .agg(F.min_by(F.struct("raw", "enabled"), F.col("arrived_at")).alias("_r"))
-            .select("seq", "image", "_r.raw", "_r.enabled"))
+        entries.append(F.struct(F.lit(image).alias("image"), env[image].isNotNull().alias("present"),
+                                raw_text.alias("raw"), flag_from_variant(v).alias("enabled")))
+    return _per_image(p.where(is_captured(env)).withColumn("_txt", texts), entries)
 
 
 def normalize_timestamps_report(raw: DataFrame) -> DataFrame:
     """Per present image and timestamp field of each captured seq: JSON text, instant, validity."""
     p = parse_envelopes(raw)
     env = F.col(PARSED)
-    cap = p.where(is_captured(env))
-    parts = []
+    entries = []
     for image in ("before", "after"):
-        img = env[image]
         for field in TIMESTAMP_FIELDS:
-            v = img[field]
+            v = env[image][field]
             ts = instant_from_variant(v)
-            parts.append(cap.where(img.isNotNull()).select(
-                "seq", "arrived_at", F.lit(image).alias("image"), F.lit(field).alias("field"),
-                F.to_json(v).alias("raw"), ts.alias("ts"), F.coalesce(ts.isNotNull(), F.lit(False)).alias("valid")))
-    out = parts[0]
-    for q in parts[1:]:
-        out = out.unionByName(q)
-    return (out.groupBy("seq", "image", "field")
-            .agg(F.min_by(F.struct("raw", "ts", "valid"), F.col("arrived_at")).alias("_r"))
-            .select("seq", "image", "field", "_r.raw", "_r.ts", "_r.valid"))
+            entries.append(F.struct(F.lit(image).alias("image"), F.lit(field).alias("field"), env[image].isNotNull().alias("present"),
+                                    F.to_json(v).alias("raw"), ts.alias("ts"), ts.isNotNull().alias("valid")))
+    return _per_image(p.where(is_captured(env)), entries)

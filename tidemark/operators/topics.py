@@ -20,15 +20,10 @@ import sys as _sys
 _cloudpickle.register_pickle_by_value(_avro_module)
 _cloudpickle.register_pickle_by_value(_sys.modules[__name__])
 
-# Registries are metadata: a bounded handful of schemas per subject.
-MAX_REGISTRY_ROWS = 100_000
-
 
 def load_registry(registry: DataFrame) -> dict[int, dict]:
-    """schema_id -> {subject, version, schema} from the (small, bounded) registry table."""
-    rows = registry.select("schema_id", "subject", "version", "schema_json").limit(MAX_REGISTRY_ROWS + 1).collect()
-    if len(rows) > MAX_REGISTRY_ROWS:
-        raise ValueError("registry larger than expected for a metadata table")
+    """schema_id -> {subject, version, schema} from the registry table, which holds metadata only."""
+    rows = registry.select("schema_id", "subject", "version", "schema_json").collect()
     return {int(r["schema_id"]): {"subject": r["subject"], "version": r["version"],
                                   "schema": json.loads(r["schema_json"])} for r in rows}
 
@@ -55,8 +50,7 @@ def compact(topic: DataFrame, name: str) -> DataFrame:
 
 def frame_checks(topic: DataFrame, registry: DataFrame) -> DataFrame:
     """Adds schema_id, version and the first framing reason ('short', 'bad_magic', 'unknown_schema')."""
-    reg = F.broadcast(registry.select(F.col("schema_id").alias("_sid"), F.col("subject").alias("_subject"),
-                                      F.col("version")).limit(MAX_REGISTRY_ROWS))
+    reg = registry.select(F.col("schema_id").alias("_sid"), F.col("subject").alias("_subject"), F.col("version"))
     t = topic.withColumn("schema_id", frame_schema_id(F.col("value"))) \
         .withColumn("_subject_of_topic", F.concat(F.col("topic"), F.lit("-value")))
     j = t.join(reg, (F.col("schema_id") == F.col("_sid")) & (F.col("_subject") == F.col("_subject_of_topic")), "left")
