@@ -49,7 +49,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Token ids of every document, and the text that they decode to."""
     ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], queries.RANKS))
-    return bpe.decode_texts(bpe.encode_texts(docs, ranks), ranks)
+    return bpe.encode_and_decode(docs, ranks)
 
 
 STAGES = [

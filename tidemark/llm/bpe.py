@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import codecs
+import struct
 import sys
 from collections.abc import Iterator
 from types import ModuleType
@@ -23,10 +24,13 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pieces and states kept per worker process; beyond that, the tables start anew.
-MOST_PIECES, MOST_STATES = 300_000, 250_000
+MOST_PIECES, MOST_STATES = 200_000, 250_000
 #: Bytes of one piece read before its final tokens are emitted.
 HELD = 4096
+#: Texts whose ids and decoded characters are in memory at once.
+ROWS = 256
 DECODED_AT_ONCE = 65_536
+ENCODED = "doc_id long, ids binary, n_tokens long"
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -52,37 +56,63 @@ class Transducer:
                     self.rank.append(-1)
                 node = after
             self.rank[node] = rank
-        self.apart: dict[tuple[int, int], bool] = {}
+        self.size = {i: len(t) for t, i in ranks.items()}
         self.whole: dict[int, bool] = {}
+        self.edges: dict[int, tuple[list, list]] = {}
         self.clear()
 
     def clear(self) -> None:
         # A state holds each place where a token may have begun, as the node read to since and the token before it.
         self.states: list[tuple[int, ...]] = [(0, -1)]
         self.number = {self.states[0]: 0}
+        self.ends = [-1]  # the last entry of each state
         self.moves: dict[int, int] = {}  # state and byte to the next state
 
-    def merged(self, data: bytes) -> list[int]:
-        """The definition: join the neighbours of lowest rank, the first of them, until none can be joined."""
+    def merged(self, data: bytes, least: int = 1) -> list[int]:
+        """The definition: join the neighbours of lowest rank, the first of them, until none can be joined.
+
+        Stops early once only ``least`` parts are left.
+        """
         parts, none = [data[i: i + 1] for i in range(len(data))], 1 << 60
         rank = [self.ranks.get(a + b, none) for a, b in zip(parts, parts[1:])]
-        while rank and (least := min(rank)) < none:
-            i = rank.index(least)
+        while len(parts) > least and (lowest := min(rank)) < none:
+            i = rank.index(lowest)
             parts[i: i + 2] = [parts[i] + parts[i + 1]]
             del rank[i]
             for k in range(max(0, i - 1), min(i + 1, len(rank))):
                 rank[k] = self.ranks.get(parts[k] + parts[k + 1], none)
         return [self.ranks[p] for p in parts]
 
+    def _edges(self, token: int) -> tuple[list, list]:
+        """The parts at a token's left and at its right end while it is merged, from a byte to the token itself."""
+        if token not in self.edges:
+            own = [(self.bytes[token], token)]
+            first, last = self.merged(self.bytes[token], 2) if self.size[token] > 1 else (None, None)
+            self.edges[token] = (own, own) if first is None else (self._edges(first)[0] + own, self._edges(last)[1] + own)
+        return self.edges[token]
+
+    def apart(self, before: int, token: int) -> bool:
+        """Whether two tokens stay apart: neither's parts ever join across the border before they join inside."""
+        left, right, none = self._edges(before)[1], self._edges(token)[0], 1 << 60
+        i = j = 0
+        while True:
+            inside = left[i + 1][1] if i + 1 < len(left) else none
+            after = right[j + 1][1] if j + 1 < len(right) else none
+            across = self.ranks.get(left[i][0] + right[j][0], none)
+            if across < inside and across <= after and across < none:
+                return False
+            if inside == after == none:
+                return True
+            if inside <= after:
+                i += 1
+            else:
+                j += 1
+
     def _fits(self, before: int, token: int) -> bool:
         """Whether merging ever makes the token, and leaves it beside the one before (-1: none)."""
         if token not in self.whole:
             self.whole[token] = self.merged(self.bytes[token]) == [token]
-        if before < 0 or not self.whole[token]:
-            return self.whole[token]
-        if (before, token) not in self.apart:
-            self.apart[before, token] = self.merged(self.bytes[before] + self.bytes[token]) == [before, token]
-        return self.apart[before, token]
+        return self.whole[token] and (before < 0 or self.apart(before, token))
 
     def _move(self, state: int, byte: int) -> int:
         """The next state; its last entry is the token that ends the encoding of what is read so far."""
@@ -97,14 +127,18 @@ class Transducer:
         after = self.number.setdefault(key, len(self.states))
         if after == len(self.states):
             self.states.append(key)
+            self.ends.append(token)
         self.moves[state << 8 | byte] = after
         return after
 
-    def _back(self, last: list[int], at: int) -> Iterator[tuple[int, int]]:
+    def _back(self, last: list[int], at: int) -> list[tuple[int, int]]:
         """The tokens that lead to a place, from the last one, each with the place where it ends."""
+        path = []
         while at:
-            yield at, last[at - 1]
-            at -= len(self.bytes[last[at - 1]])
+            token = last[at - 1]
+            path.append((at, token))
+            at -= self.size[token]
+        return path
 
     def encode(self, piece: bytes) -> list[int]:
         if piece in self.ranks:
@@ -112,15 +146,17 @@ class Transducer:
         if len(self.states) > MOST_STATES:
             self.clear()
         state, last, out = 0, [], []
-        for byte in piece:
-            state = self.moves.get(state << 8 | byte) or self._move(state, byte)
-            last.append(self.states[state][-1])
-            if len(last) == HELD:  # emit what all places where a token may have begun have in common
+        moves, ends = self.moves, self.ends
+        for start in range(0, len(piece), HELD):
+            if start:  # emit what all places where a token may have begun have in common
                 paths = [set(self._back(last, len(last) - self.depth[node])) for node in self.states[state][::2]]
                 shared = sorted(set.intersection(*paths))
                 out += [t for _, t in shared]
                 last = last[shared[-1][0] if shared else 0:]
-        return out + [t for _, t in self._back(last, len(last))][::-1]
+            for byte in piece[start: start + HELD]:
+                state = moves.get(state << 8 | byte) or self._move(state, byte)
+                last.append(ends[state])
+        return out + [t for _, t in reversed(self._back(last, len(last)))]
 
 
 def _shared_machine(ranks: dict[bytes, int]) -> tuple[Transducer, dict[str, bytes]]:
@@ -132,26 +168,30 @@ def _shared_machine(ranks: dict[bytes, int]) -> tuple[Transducer, dict[str, byte
     return held["machine"]
 
 
-def encode_texts(docs: DataFrame, ranks: dict[bytes, int], pattern: str = PATTERN) -> DataFrame:
-    """``(doc_id, ids, n_tokens)`` for every row and whole text; other columns are ignored.
-
-    ``ids`` holds the token ids as little-endian unsigned 32-bit integers.  Every match of the split pattern
-    is encoded by itself, and text like a special token is ordinary text.  Null texts count as empty.
-    """
-    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split, (machine, known) = regex.compile(pattern), _shared_machine(ranks)
-        for batch in batches:
-            out = []
-            for text in batch["text"].to_pylist():
+def _encoded(batches: Iterator[pa.RecordBatch], ranks: dict[bytes, int], pattern: str) -> Iterator[pa.RecordBatch]:
+    split, (machine, known) = regex.compile(pattern), _shared_machine(ranks)
+    for batch in batches:
+        for at in range(0, batch.num_rows, ROWS):
+            part, out = batch.slice(at, ROWS), []
+            for text in part["text"].to_pylist():
                 pieces = split.findall(text or "")
                 if len(known) > MOST_PIECES:
                     known.clear()
                 for piece in set(pieces).difference(known):
-                    known[piece] = np.array(machine.encode(piece.encode()), "<u4").tobytes()
+                    ids = machine.encode(piece.encode())
+                    known[piece] = struct.pack(f"<{len(ids)}I", *ids)
                 out.append(b"".join(map(known.__getitem__, pieces)))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(out, pa.binary()), pa.array([len(i) // 4 for i in out], pa.int64())],
+            yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(out, pa.binary()), pa.array([len(i) // 4 for i in out], pa.int64())],
                                              ["doc_id", "ids", "n_tokens"])
-    return docs.select("doc_id", "text").mapInArrow(encoded, "doc_id long, ids binary, n_tokens long")
+
+
+def encode_texts(docs: DataFrame, ranks: dict[bytes, int], pattern: str = PATTERN) -> DataFrame:
+    """``(doc_id, ids, n_tokens)`` for every row and whole text; other columns are ignored.
+
+    ``ids`` holds the token ids as little-endian unsigned 32-bit integers.  Every match of the split pattern
+    is encoded by itself, and text like a special token is ordinary text.  Null texts count as empty.
+    """
+    return docs.select("doc_id", "text").mapInArrow(lambda batches: _encoded(batches, ranks, pattern), ENCODED)
 
 
 def decode_stream(ids: Iterator[np.ndarray], tokens: dict[int, bytes]) -> Iterator[str]:
@@ -165,16 +205,25 @@ def decode_stream(ids: Iterator[np.ndarray], tokens: dict[int, bytes]) -> Iterat
     yield machine.decode(b"", True)
 
 
-def decode_texts(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """Adds the ``text`` that ``ids`` stand for; null ids give null."""
-    def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = {i: t for t, i in ranks.items()}
-        for batch in batches:
-            out = []
-            for data in batch["ids"].to_pylist():
+def _decoded(batches: Iterator[pa.RecordBatch], ranks: dict[bytes, int]) -> Iterator[pa.RecordBatch]:
+    tokens = {i: t for t, i in ranks.items()}
+    for batch in batches:
+        for start in range(0, batch.num_rows, ROWS):
+            some, out = batch.slice(start, ROWS), []
+            for data in some["ids"].to_pylist():
                 ids = np.frombuffer(data or b"", "<u4")
                 parts = (ids[at: at + DECODED_AT_ONCE] for at in range(0, len(ids), DECODED_AT_ONCE))
                 out.append(None if data is None else "".join(decode_stream(parts, tokens)))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(out, pa.string())], [*batch.schema.names, "text"])
+            yield pa.RecordBatch.from_arrays([*some.columns, pa.array(out, pa.string())], [*some.schema.names, "text"])
+
+
+def decode_texts(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """Adds the ``text`` that ``ids`` stand for; null ids give null."""
     rest = encoded.drop("text")
-    return rest.mapInArrow(decoded, StructType([*rest.schema.fields, StructField("text", StringType())]))
+    return rest.mapInArrow(lambda batches: _decoded(batches, ranks), StructType([*rest.schema.fields, StructField("text", StringType())]))
+
+
+def encode_and_decode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = PATTERN) -> DataFrame:
+    """What ``decode_texts`` gives for the result of ``encode_texts``, in one pass with one Python process per task."""
+    return docs.select("doc_id", "text").mapInArrow(
+        lambda batches: _decoded(_encoded(batches, ranks, pattern), ranks), ENCODED + ", text string")

@@ -29,8 +29,7 @@ def near_duplicate_texts(spark: SparkSession, root: str) -> DataFrame:
 def token_digests(spark: SparkSession, root: str) -> DataFrame:
     """Encode every text, decode it again, and return the digests of ids and text."""
     ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], RANKS))
-    encoded = bpe.encode_texts(_read(spark, root, "documents"), ranks)
-    return bpe.decode_texts(encoded, ranks).select(
+    return bpe.encode_and_decode(_read(spark, root, "documents"), ranks).select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
 
 
