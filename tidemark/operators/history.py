@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.ordered import previous_row
@@ -96,3 +96,40 @@ def change_lag_quantiles(events_with_arrival: DataFrame, accuracy: int = 10000)
             .groupBy("hour").agg(F.count(F.lit(1)).alias("events"), q.alias("_q"))
             .select("hour", "events", F.col("_q")[0].alias("p50_ms"), F.col("_q")[1].alias("p95_ms"),
                     F.col("_q")[2].alias("p99_ms")))
+
+
+def versions(events: DataFrame) -> DataFrame:
+    """Every state of each row, with the log positions between which it held; takes snapshot and change events.
+
+    A delete ends a version and opens none.  ``valid_to`` is null while the version holds.
+    """
+    order = Window.partitionBy("id").orderBy("seq")
+    known = events.where(F.col("id").isNotNull()).withColumn("valid_to", F.lead("seq").over(order))
+    return known.where((F.col("op") != "d") & F.col("has_after")).select(
+        "id", F.col("seq").alias("valid_from"), "valid_to", "op",
+        *[F.col(f"after_{f}").alias(f) for f in ASSIGNMENT_FIELDS if f != "id"])
+
+
+def net_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """At most one create, update or delete per id, which together turn ``old`` into ``new``."""
+    side = lambda t, prefix: t.select(*[F.col(f).alias(f"{prefix}_{f}") for f in ASSIGNMENT_FIELDS])
+    both = side(old, "before").join(side(new, "after"), F.col("before_id") == F.col("after_id"), "full")
+    op = F.when(F.col("before_id").isNull(), "c").when(F.col("after_id").isNull(), "d").otherwise("u")
+    changed = both.where(F.size(_changed_fields(None, "after", left_prefix="before")) > 0)
+    return changed.select(F.coalesce("after_id", "before_id").alias("id"), op.alias("op"), *both.columns)
+
+
+def snapshot_drift(snapshot_rows: DataFrame, events: DataFrame, position: int) -> DataFrame:
+    """Ids whose snapshot row disagrees with their last change up to the snapshot's ``position``."""
+    images = [f"after_{f}" for f in ASSIGNMENT_FIELDS]
+    last = (events.where(F.col("seq") <= position)
+            .withColumn("id", F.when(F.col("has_after"), F.col("after_id")).otherwise(F.col("before_id")))
+            .where(F.col("id").isNotNull()).groupBy("id")
+            .agg(F.max("seq").alias("seq"), F.max_by(F.struct("op", "has_after", *images), "seq").alias("_e"))
+            .select("id", "seq", "_e.*"))
+    held = snapshot_rows.select(F.col("id").alias("held_id"), *[F.col(f).alias(f"held_{f}") for f in ASSIGNMENT_FIELDS if f != "id"])
+    both = last.join(held, F.col("id") == F.col("held_id"), "left")
+    deleted, there = (F.col("op") == "d") | ~F.col("has_after"), F.col("held_id").isNotNull()
+    fields = F.when(~deleted & there, _changed_fields(None, "after", left_prefix="held")).otherwise(F.array().cast("array<string>"))
+    problem = (F.when(~deleted & ~there, "missing").when(deleted & there, "not_deleted").when(F.size("fields") > 0, "differs"))
+    return both.withColumn("fields", fields).select("id", "seq", problem.alias("problem"), "fields").where("problem is not null")

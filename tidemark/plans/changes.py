@@ -144,3 +144,28 @@ def feature_grant_summary(spark: SparkSession, root: str) -> DataFrame:
 
 __all__ = [n for n in dir() if not n.startswith("_") and n not in ("DataFrame", "SparkSession", "F",
                                                                     "ASSIGNMENT_FIELDS")]
+
+
+def _snapshot_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The snapshot's rows, normalised as change images are."""
+    return replay.live_rows(replay.snapshot_state(_snapshot(spark, root)))
+
+
+def assignment_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Write and return every state each assignment had since the snapshot."""
+    path = run_dir(spark, "assignment_versions") + "/versions"
+    history.versions(cdc.snapshot_then_changes(_snapshot(spark, root), _events(spark, root))).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def net_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Write and return one net change per assignment, which bring a copy of the snapshot up to date."""
+    path = run_dir(spark, "net_changes") + "/changes"
+    history.net_changes(_snapshot_rows(spark, root), _current(spark, root)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def snapshot_log_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Check the hand-over: assignments whose snapshot row disagrees with the log at the snapshot's position."""
+    position = cdc.snapshot_position(_snapshot(spark, root))
+    return history.snapshot_drift(_snapshot_rows(spark, root), _events(spark, root), position)

@@ -2,9 +2,10 @@
 
 Each job reads its table as a file stream with an explicit schema, keeps its
 cross-batch state in Spark's state store (deduplication by log position or
-offset), writes every micro-batch under its batch id and checkpoints, so a
-restart neither loses nor repeats output.  The returned DataFrame reads the
-written result.
+offset), writes every micro-batch under its batch id and checkpoints.  Called
+again with the same ``folder``, a job goes on where it stopped, and neither loses
+nor repeats output; without one it starts in a new folder.  The returned
+DataFrame reads the written result.
 """
 
 from __future__ import annotations
@@ -12,19 +13,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.ordered import running_max_before
 from tidemark.operators import cdc, envelopes, metrics, replay
 from tidemark.operators import topics as TP
 from tidemark.plans.topics import PURCHASE_V1, audit_lines
 from tidemark.schemas import ASSIGNMENT_FIELDS, EVENT_COLUMNS, RAW_CHANGES_SCHEMA, TOPIC_SCHEMA
 from tidemark.session import ensure_utc, run_dir
-from tidemark.sources.tables import read_table
+from tidemark.sources.tables import read_table, table_path
 from tidemark.streaming.runner import batch_path, run_available
 
 
 def _stream(spark: SparkSession, root: str, name: str, schema, files_per_batch: int = 1) -> DataFrame:
+    """A table as a stream of its files.  A pattern, unlike a plain path, may name a single file or a folder."""
     ensure_utc(spark)
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .option("pathGlobFilter", f"{name}.parquet").parquet(root))
+    path = table_path(root, name)
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(f"{path[:-1]}[{path[-1]}]")
+
+
+def _publish(table: DataFrame, base: str, version: int) -> None:
+    """Write a version of a table, and only then the marker that makes it count."""
+    table.write.mode("overwrite").parquet(f"{base}/v={version:012d}")
+    table.sparkSession.range(version, version + 1).write.mode("overwrite").parquet(f"{base}-published/{version:012d}")
+
+
+def _published(spark: SparkSession, base: str, most: int | None = None) -> DataFrame:
+    """The newest version of a table, up to version ``most``."""
+    marks = spark.read.parquet(f"{base}-published/*")
+    newest = marks.where(F.col("id") <= most) if most is not None else marks
+    return spark.read.parquet(f"{base}/v={newest.agg(F.max('id')).first()[0]:012d}")
 
 
 def _raw_once(spark: SparkSession, root: str) -> DataFrame:
@@ -32,9 +48,9 @@ def _raw_once(spark: SparkSession, root: str) -> DataFrame:
     return _stream(spark, root, "raw_changes", RAW_CHANGES_SCHEMA).dropDuplicates(["seq"])
 
 
-def cdc_stream_decode(spark: SparkSession, root: str) -> DataFrame:
+def cdc_stream_decode(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Stream the change log into a typed change table and a rejects table."""
-    base = run_dir(spark, "cdc_stream_decode")
+    base = folder or run_dir(spark, "cdc_stream_decode")
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
         envelopes.decode_envelopes(df).write.mode("overwrite").parquet(batch_path(base + "/events", batch_id))
@@ -44,9 +60,9 @@ def cdc_stream_decode(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(base + "/events").select(*EVENT_COLUMNS)
 
 
-def stream_pool_change_counts(spark: SparkSession, root: str) -> DataFrame:
+def stream_pool_change_counts(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Running counts per routing key and op, one counts slice per batch, summed on read."""
-    base = run_dir(spark, "stream_pool_counts")
+    base = folder or run_dir(spark, "stream_pool_counts")
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
         cdc.pool_change_counts(envelopes.decode_envelopes(df)).write.mode("overwrite") \
@@ -57,33 +73,32 @@ def stream_pool_change_counts(spark: SparkSession, root: str) -> DataFrame:
             .agg(F.sum("events").cast("long").alias("events")).where(F.col("events") > 0))
 
 
-def replay_assignments_stream(spark: SparkSession, root: str) -> DataFrame:
+def replay_assignments_stream(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Keep the table current: snapshot state first, then one new state version per batch.
 
     The state keeps the last seq and delete markers per id, so late, repeated
     and reordered changes cannot resurrect or roll back a row.  A version is
-    published by writing its folder completely before the pointer names it.
+    published by writing its folder completely before its marker.  A restart
+    must see the same snapshot.
     """
-    base = run_dir(spark, "replay_stream")
+    base = folder or run_dir(spark, "replay_stream")
     snapshot = read_table(spark, root, "assignments_snapshot")
     position = cdc.snapshot_position(snapshot)
-    replay.snapshot_state(snapshot).write.mode("overwrite").parquet(f"{base}/state/v=000000000000")
-    pointer = {"current": f"{base}/state/v=000000000000"}
+    _publish(replay.snapshot_state(snapshot), f"{base}/state", 0)
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
         changes = envelopes.decode_envelopes(df).where(F.col("seq") > F.lit(position))
-        current = spark.read.parquet(pointer["current"])
-        new_path = f"{base}/state/v={batch_id + 1:012d}"
-        replay.merge_state(current, replay.change_state(changes)).write.mode("overwrite").parquet(new_path)
-        pointer["current"] = new_path
+        # A batch that runs again starts from the version before it, whatever it published the first time.
+        current = _published(spark, f"{base}/state", batch_id)
+        _publish(replay.merge_state(current, replay.change_state(changes)), f"{base}/state", batch_id + 1)
 
     run_available(_raw_once(spark, root), on_batch, base + "/checkpoint")
-    return replay.live_rows(spark.read.parquet(pointer["current"])).select(*ASSIGNMENT_FIELDS)
+    return replay.live_rows(_published(spark, f"{base}/state")).select(*ASSIGNMENT_FIELDS)
 
 
-def consume_purchases(spark: SparkSession, root: str) -> DataFrame:
+def consume_purchases(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Consume the purchases topic from the earliest offset; rows, rejects and audit lines per batch."""
-    base = run_dir(spark, "consume_purchases")
+    base = folder or run_dir(spark, "consume_purchases")
     registry = read_table(spark, root, "registry_schemas")
     stream = (_stream(spark, root, "topic_records", TOPIC_SCHEMA).where(F.col("topic") == "purchases")
               .dropDuplicates(["partition", "offset"]))
@@ -114,30 +129,32 @@ def _samples_stream(spark: SparkSession, root: str, tolerance: str = "10 minutes
             .dropDuplicatesWithinWatermark(["seq"]))
 
 
-def stream_late_samples(spark: SparkSession, root: str) -> DataFrame:
-    """Admit samples within a 10-minute event-time allowance; later ones are dropped by the watermark."""
-    base = run_dir(spark, "stream_late_samples")
-    q = (_samples_stream(spark, root).writeStream.format("parquet")
-         .option("path", base + "/admitted").option("checkpointLocation", base + "/checkpoint")
-         .outputMode("append").trigger(availableNow=True).start())
-    q.awaitTermination()
-    return spark.read.parquet(base + "/admitted")
+def stream_late_samples(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Admit samples within a 10-minute event-time allowance of the newest one before them.
+
+    The watermark drops what is late against earlier batches; a running maximum does so within a batch.
+    """
+    base = folder or run_dir(spark, "stream_late_samples")
+    allowance = F.expr(f"INTERVAL {metrics.LATE_TOLERANCE_S} SECONDS")
+
+    def on_batch(df: DataFrame, batch_id: int) -> None:
+        seen = running_max_before(df, "seq", "ts", name="_newest")
+        in_time = seen.where(F.col("_newest").isNull() | (F.col("ts") >= F.col("_newest") - allowance))
+        in_time.select(df.columns).write.mode("overwrite").parquet(batch_path(base + "/admitted", batch_id))
+
+    run_available(_samples_stream(spark, root), on_batch, base + "/checkpoint")
+    return spark.read.parquet(base + "/admitted").drop("batch")
 
 
-def metric_rollup_stream(spark: SparkSession, root: str) -> DataFrame:
+def metric_rollup_stream(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Recording rules over samples admitted by the streaming watermark, re-evaluated per batch."""
-    base = run_dir(spark, "metric_rollup_stream")
+    base = folder or run_dir(spark, "metric_rollup_stream")
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(batch_path(base + "/admitted", batch_id))
         admitted = spark.read.parquet(base + "/admitted")
         rules = metrics.evaluate_rules(metrics.sample_instants(metrics.classify_late_samples(admitted)))
-        rules.write.mode("overwrite").parquet(f"{base}/rollups/v={batch_id:012d}")
+        _publish(rules, f"{base}/rollups", batch_id)
 
     run_available(_samples_stream(spark, root), on_batch, base + "/checkpoint")
-    import os
-    versions = sorted(p for p in os.listdir(base + "/rollups")) if os.path.isdir(base + "/rollups") else []
-    if not versions:
-        return spark.createDataFrame([], "rule string, eval_ts timestamp, kafka_cluster_id string, "
-                                         "kafka_broker_id string, topic string, value double")
-    return spark.read.parquet(f"{base}/rollups/{versions[-1]}")
+    return _published(spark, f"{base}/rollups")

@@ -11,7 +11,7 @@ from tidemark.functions.keys import partition_for, routing_key
 from tidemark.operators import cdc, envelopes
 from tidemark.operators import topics as TP
 from tidemark.schemas import ASSIGNMENT_FIELDS, TIMESTAMP_FIELDS, image_type
-from tidemark.session import run_dir
+from tidemark.session import checkpointed, run_dir
 from tidemark.sources.tables import read_table
 
 PURCHASE_V2 = T.StructType([T.StructField("user", T.StringType()), T.StructField("item", T.StringType()),
@@ -198,7 +198,10 @@ def cdc_publish_changes(spark: SparkSession, root: str, partitions: int = 3) ->
     rejects.write.mode("overwrite").parquet(base + "/rejects")
     cdc.progress_milestones(envelopes.decode_envelopes(read_table(spark, root, "raw_changes"), with_arrival=True)) \
         .write.mode("overwrite").parquet(base + "/progress")
-    out.write.mode("overwrite").partitionBy("partition").parquet(base + "/topic")
+    # A partition's files follow each other in log order, and so do the rows in each; encoded once, for the ranges too.
+    order = ["partition", "seq", "row_id"]
+    checkpointed(out).repartitionByRange(*order).sortWithinPartitions(*order) \
+        .write.mode("overwrite").partitionBy("partition").parquet(base + "/topic")
     return spark.read.parquet(base + "/topic").select("seq", "row_id", "op", "topic", "partition", "routing_key", "key", "value")
 
 
