@@ -58,3 +58,11 @@ def test_groups_equal_brute_force(spark, bin_shingles):
 
 def test_empty_table(spark):
     assert jaccard_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_repeated_and_missing_ids(spark):
+    a, b = " ".join(f"a{i}" for i in range(40)), " ".join(f"b{i}" for i in range(40))
+    rows = [(1, a), (1, b), (1, b), (2, a + " more"), (3, b + " more"), (None, a + " else"), (None, "alone"), (4, "c d")]
+    got = jaccard_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, got), key=str) == sorted(
+        [(1, 36, 1), (1, 36, 1), (1, 36, 1), (2, 37, 1), (3, 37, 1), (None, 37, 1), (None, 1, None), (4, 1, 4)], key=str)

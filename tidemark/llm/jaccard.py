@@ -58,8 +58,8 @@ def _lead(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Record
             lead.append(None if not n or f in sent else s[: n - _least(n, percent) + -(-n // 8)].view(np.int64))
             sent.add(f)
         yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], pa.array(size, pa.int64()), pa.array(print_, pa.int64()), pa.array(lead, pa.list_(pa.int64()))],
-            ["doc_id", "n", "print", "lead"])
+            [batch["doc_id"], batch["mark"], pa.array(size, pa.int64()), pa.array(print_, pa.int64()), pa.array(lead, pa.list_(pa.int64()))],
+            ["doc_id", "mark", "n", "print", "lead"])
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,20 +166,22 @@ def jaccard_groups(docs: DataFrame, percent: int = PERCENT, bin_shingles: int =
 
     Two documents link when ``100 * common >= percent * union`` over their distinct shingles.
     ``component_id`` is the smallest ``doc_id`` reachable by links, itself included.  Null, empty and blank
-    texts have no shingles and link with nothing.  Rows repeated under one ``doc_id`` are returned as often.
+    texts have no shingles and link with nothing.  Rows repeated under one ``doc_id`` are returned as often, and
+    each is grouped by its own text; so are rows without an id, whose ``component_id`` is null if no id is reachable.
     """
-    read = docs.select("doc_id", "text")
-    lead = checkpointed(read.mapInArrow(lambda batches: _lead(batches, percent), "doc_id long, n long, print long, lead array<long>"))
+    read = docs.select("doc_id", F.xxhash64("text").alias("mark"), "text")  # an id may repeat with another text
+    lead = checkpointed(read.mapInArrow(lambda batches: _lead(batches, percent), "doc_id long, mark long, n long, print long, lead array<long>"))
     postings = lead.where("lead is not null").select("print", F.col("n").cast("int").alias("n"), F.explode("lead").alias("token"))
     blocks = checkpointed(_blocks(postings, percent))
 
-    chosen = (lead.join(blocks, "print").groupBy("print", "block").agg(F.min("doc_id").alias("doc_id")))
-    sets = read.join(chosen, "doc_id").select("print", "block", "text").mapInArrow(_sets, "print long, block long, shingles array<long>")
+    one = F.min(F.struct(F.col("doc_id").isNull(), F.col("doc_id").alias("_id"), F.col("mark").alias("_mark")))
+    chosen = lead.join(blocks, "print").groupBy("print", "block").agg(one.alias("one")).select("print", "block", "one._id", "one._mark")
+    sets = read.join(chosen, (F.col("mark") == F.col("_mark")) & F.col("doc_id").eqNullSafe(F.col("_id"))).select("print", "block", "text").mapInArrow(_sets, "print long, block long, shingles array<long>")
     sets = checkpointed(sets.dropDuplicates(["print"]).withColumn("label", F.col("print")))
     links = _find_links(sets, percent, bin_shingles)
 
     found = components(links).select(F.col("id").alias("print"), F.col("component").alias("group"))
-    named = lead.drop("lead").join(found, "print", "left").withColumn(
+    named = lead.drop("lead", "mark").join(found, "print", "left").withColumn(
         "group", F.when(F.col("n") > 0, F.coalesce("group", "print")))
     least = named.where("n > 0").groupBy("group").agg(F.min("doc_id").alias("least"))
     return named.join(least, "group", "left").select(
