@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.avro import decode_body, encode, frame_header
 from tidemark.functions.jsondoc import append_entry, deny_entry, mentions
-from tidemark.functions.ordered import positions, previous_row, running_max_before
+from tidemark.functions.ordered import positions, running_max_before
 
 PURCHASE = {"type": "record", "name": "Purchase", "fields": [
     {"name": "user", "type": "string"}, {"name": "item", "type": "string"}, {"name": "timestamp", "type": "long"}]}
@@ -53,15 +53,12 @@ def test_ordered_scans_match_brute_force(spark):
     rnd = random.Random(3)
     rows = [(i * 7 + rnd.randint(0, 5), rnd.choice("abc"), rnd.randint(0, 1000)) for i in range(400)]
     df = spark.createDataFrame(rows, "o bigint, g string, v bigint")
-    got_pos = {r["o"]: r["position"] for r in positions(df, "o", groups=["g"], n=6).collect()}
-    got_max = {r["o"]: r["m"] for r in running_max_before(df, "o", "v", name="m", n=6).collect()}
-    got_prev = {r["o"]: r["p"] for r in previous_row(df, "o", ["g"], F.col("v"), name="p", n=6).collect()}
+    got_pos = {r["o"]: r["position"] for r in positions(df, "o", groups=["g"], width=500).collect()}
+    got_max = {r["o"]: r["m"] for r in running_max_before(df, "o", "v", name="m", width=500).collect()}
     srt = sorted(rows)
-    seen, best, last = {}, None, {}
+    seen, best = {}, None
     for o, g, v in srt:
         assert got_pos[o] == seen.get(g, 0)
         seen[g] = seen.get(g, 0) + 1
         assert got_max[o] == best
         best = v if best is None else max(best, v)
-        assert got_prev[o] == last.get(g)
-        last[g] = v

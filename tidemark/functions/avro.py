@@ -20,19 +20,20 @@ FRAME_MAGIC = b"\x00"
 
 
 def zigzag_varint(n: Column, max_bytes: int = 10) -> Column:
-    """Avro long/int encoding as binary; ``max_bytes`` is 10 for longs and 5 for ints and lengths."""
-    n = n.cast("long")
-    z = F.shiftleft(n, 1).bitwiseXOR(F.shiftright(n, 63))
-    parts = []
-    for i in range(max_bytes):
+    """Avro long/int encoding as binary; ``max_bytes`` is 10 for longs and 5 for ints and lengths.
+
+    The number is bound by a lambda, so its expression exists once and the generated code stays small.
+    """
+    def groups(z: Column, i: int = 0) -> Column:
         rest = F.shiftrightunsigned(z, 7 * i)
-        group = rest.bitwiseAND(F.lit(127))
-        # The last group never continues (shift distances are taken mod 64).
-        more = (F.shiftrightunsigned(z, 7 * (i + 1)) != 0) if i < max_bytes - 1 else F.lit(False)
-        byte = F.when(more, group.bitwiseOR(F.lit(128))).otherwise(group)
-        hexed = F.lpad(F.hex(byte), 2, "0")
-        parts.append(hexed if i == 0 else F.when(rest != 0, hexed))
-    return F.unhex(F.concat_ws("", *parts))
+        if i == max_bytes - 1:
+            return F.char(rest)
+        more = F.concat(F.char(rest.bitwiseAND(F.lit(127)).bitwiseOR(F.lit(128))), groups(z, i + 1))
+        return F.when(F.shiftrightunsigned(z, 7 * (i + 1)) == 0, F.char(rest)).otherwise(more)
+
+    n = n.cast("long")
+    zigzag = F.shiftleft(n, 1).bitwiseXOR(F.shiftright(n, 63))
+    return F.encode(F.transform(F.array(zigzag), lambda z: groups(z))[0], "ISO-8859-1")
 
 
 def _empty() -> Column:

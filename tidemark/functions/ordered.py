@@ -1,95 +1,45 @@
-"""Order-dependent scans (running counts, running maxima, previous rows) at scale.
+"""Order-dependent scans (running counts, running maxima) at scale.
 
-A global or per-group scan in a log order cannot run as one unpartitioned
-window.  These helpers split the order column into balanced ranges using
-approximate quantiles, aggregate each (group, range) into a small table,
-scan that table, and broadcast it back.  Rows then only need a window inside
-their (group, range), so a hot group is spread over many tasks.
+A scan of a whole log, or of a hot group, cannot run as one window.  These
+helpers cut the order column, a unique log position, into ranges of fixed
+width, aggregate each (group, range) into a small table, scan that table, and
+join it back.  Rows then only need a window inside their (group, range), which
+holds at most as many rows as a range is wide.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKET = "_range"
+WIDTH = 1 << 16
 
 
-def _bucket_count(spark) -> int:
-    return max(8, 4 * int(spark.conf.get("spark.sql.shuffle.partitions", "8")))
-
-
-def range_bucket(order: Column, bounds: list) -> Column:
-    """Index of the range of sorted ``bounds`` the value falls in, by binary search."""
-    def build(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi + 1) // 2
-        return F.when(order < F.lit(bounds[mid - 1]), build(lo, mid - 1)).otherwise(build(mid, hi))
-    return build(0, len(bounds))
-
-
-def with_range_buckets(df: DataFrame, order_col: str, n: int | None = None) -> DataFrame:
-    """Add a ``_range`` column splitting ``order_col`` into about ``n`` balanced ranges."""
-    n = n or _bucket_count(df.sparkSession)
-    probs = [i / n for i in range(1, n)]
-    bounds = df.approxQuantile(order_col, probs, 0.001) if n > 1 else []
-    bounds = sorted(set(b for b in bounds if b is not None))
-    return df.withColumn(BUCKET, range_bucket(F.col(order_col), bounds).cast("int"))
+def _with_ranges(df: DataFrame, order_col: str, width: int) -> DataFrame:
+    """Add ``_range``; rows without a position come first."""
+    return df.withColumn(BUCKET, F.coalesce(F.floor(F.col(order_col) / width), F.lit(-(1 << 62))))
 
 
-def _group_cols(groups) -> list[str]:
-    return list(groups or [])
-
-
-def positions(df: DataFrame, order_col: str, groups=None, name: str = "position",
-              n: int | None = None, few_groups: bool = False) -> DataFrame:
+def positions(df: DataFrame, order_col: str, groups: Sequence[str] = (), name: str = "position", width: int = WIDTH) -> DataFrame:
     """0-based, gap-free position of each row within its group in ``order_col`` order."""
-    g = _group_cols(groups)
-    b = with_range_buckets(df, order_col, n)
-    counts = b.groupBy(*g, BUCKET).agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy(*g).orderBy(BUCKET) if g else Window.orderBy(BUCKET)
-    offsets = counts.select(*g, BUCKET, (F.sum("_n").over(w) - F.col("_n")).alias("_offset"))
-    if few_groups or not g:
-        offsets = F.broadcast(offsets)
-    local = F.row_number().over(Window.partitionBy(*g, BUCKET).orderBy(order_col)) - 1
-    return (b.withColumn("_local", local)
-            .join(offsets, on=g + [BUCKET], how="inner")
-            .withColumn(name, (F.col("_offset") + F.col("_local")).cast("long"))
-            .drop("_local", "_offset", BUCKET))
+    b, key = _with_ranges(df, order_col, width), [*groups, BUCKET]
+    before = F.sum("_n").over(Window.partitionBy(*groups).orderBy(BUCKET)) - F.col("_n")
+    offsets = b.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).select(*key, before.alias("_offset"))
+    local = F.row_number().over(Window.partitionBy(*key).orderBy(order_col)) - 1
+    return (b.withColumn("_local", local).join(offsets, key)
+            .withColumn(name, (F.col("_offset") + F.col("_local")).cast("long")).drop("_local", "_offset", BUCKET))
 
 
-def running_max_before(df: DataFrame, order_col: str, value_col: str, groups=None,
-                       name: str = "max_before", n: int | None = None) -> DataFrame:
+def running_max_before(df: DataFrame, order_col: str, value_col: str, groups: Sequence[str] = (),
+                       name: str = "max_before", width: int = WIDTH) -> DataFrame:
     """Largest ``value_col`` among rows of the same group strictly earlier in order (null if none)."""
-    g = _group_cols(groups)
-    b = with_range_buckets(df, order_col, n)
-    maxima = b.groupBy(*g, BUCKET).agg(F.max(value_col).alias("_m"))
-    w = (Window.partitionBy(*g) if g else Window.partitionBy()).orderBy(BUCKET) \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    prior = maxima.select(*g, BUCKET, F.max("_m").over(w).alias("_prior"))
-    if not g:
-        prior = F.broadcast(prior)
-    lw = Window.partitionBy(*g, BUCKET).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-    local = F.max(value_col).over(lw)
-    out = b.withColumn("_local", local).join(prior, on=g + [BUCKET], how="inner")
-    best = F.when(F.col("_prior").isNull(), F.col("_local")) \
-        .when(F.col("_local").isNull(), F.col("_prior")) \
-        .otherwise(F.greatest("_local", "_prior"))
-    return out.withColumn(name, best).drop("_local", "_prior", BUCKET)
-
-
-def previous_row(df: DataFrame, order_col: str, groups, value: Column, name: str = "prev",
-                 n: int | None = None) -> DataFrame:
-    """The ``value`` (any expression, e.g. a struct) of the previous row in the group, else null."""
-    g = _group_cols(groups)
-    b = with_range_buckets(df, order_col, n).withColumn("_v", value)
-    lw = Window.partitionBy(*g, BUCKET).orderBy(order_col)
-    local = F.lag("_v").over(lw)
-    is_first = F.row_number().over(lw) == 1
-    last = b.groupBy(*g, BUCKET).agg(F.max_by("_v", F.col(order_col)).alias("_last"))
-    carry = last.select(*g, BUCKET, F.lag("_last").over(Window.partitionBy(*g).orderBy(BUCKET)).alias("_carry"))
-    out = b.withColumn("_local", local).withColumn("_first", is_first) \
-        .join(carry, on=g + [BUCKET], how="inner")
-    return (out.withColumn(name, F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_local")))
-            .drop("_v", "_local", "_first", "_carry", BUCKET))
+    b, key = _with_ranges(df, order_col, width), [*groups, BUCKET]
+    earlier = lambda window: window.rowsBetween(Window.unboundedPreceding, -1)
+    prior = F.max("_m").over(earlier(Window.partitionBy(*groups).orderBy(BUCKET)))
+    maxima = b.groupBy(*key).agg(F.max(value_col).alias("_m")).select(*key, prior.alias("_prior"))
+    local = F.max(value_col).over(earlier(Window.partitionBy(*key).orderBy(order_col)))
+    return (b.withColumn("_local", local).join(maxima, key)
+            .withColumn(name, F.greatest("_prior", "_local")).drop("_local", "_prior", BUCKET))

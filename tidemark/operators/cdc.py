@@ -48,7 +48,7 @@ def snapshot_then_changes(snapshot: DataFrame, events: DataFrame, position: int
     """The snapshot's 'r' events followed by every decoded change after its log position.
 
     Changes at or before the position are already reflected in the snapshot, so
-    the union has neither a gap nor an overlap.
+    the union has neither a gap nor an overlap.  Event columns that ``events`` lacks are left out.
     """
     pos = snapshot_position(snapshot) if position is None else position
     snap = snapshot_events(snapshot, read_ts_ms).select(
@@ -56,8 +56,8 @@ def snapshot_then_changes(snapshot: DataFrame, events: DataFrame, position: int
         *[F.lit(None).cast("boolean" if f == "enabled" else "timestamp" if f in TIMESTAMP_FIELDS else "string")
           .alias(f"before_{f}") for f in ASSIGNMENT_FIELDS],
         *[F.col(f"after_{f}") for f in ASSIGNMENT_FIELDS])
-    later = events.where(F.col("seq") > F.lit(pos)).select(*EVENT_COLUMNS)
-    out = snap.unionByName(later)
+    shown = [c for c in EVENT_COLUMNS if c in events.columns]
+    out = snap.select(*shown).unionByName(events.where(F.col("seq") > F.lit(pos)).select(*shown))
     return out.withColumn("id", F.when(F.col("has_after"), F.col("after_id")).otherwise(F.col("before_id")))
 
 
@@ -81,12 +81,12 @@ def keyless_changes(events: DataFrame, field: str = "poolKey") -> DataFrame:
 def route_by_key(events: DataFrame, n: int = 3) -> DataFrame:
     """Partition per routing key and a gap-free position within the partition in log order.
 
-    Positions are computed by the bucketed scan, so a hot key (and each of the
+    Positions are computed over ranges of the log, so a hot key (and each of the
     few partitions) is spread over many tasks instead of one window.
     """
     routed = with_routing_key(events).select(
         "seq", "routing_key", partition_for(F.col("routing_key"), n).alias("partition"))
-    return positions(routed, "seq", groups=["partition"], few_groups=True).select(
+    return positions(routed, "seq", groups=["partition"]).select(
         "seq", "routing_key", "partition", "position")
 
 

@@ -8,6 +8,8 @@ the one whose text has the smallest digest, and carries the earliest arrival tim
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -100,19 +102,18 @@ def first_per_seq(classified: DataFrame) -> DataFrame:
 
 
 def _valid(classified: DataFrame) -> Column:
-    return F.col("captured") & (F.size("reasons") == 0)
+    return classified["captured"] & (F.size("reasons") == 0)
 
 
-def decode_envelopes(raw: DataFrame, with_arrival: bool = False) -> DataFrame:
-    """Valid captured events, one per seq, flattened and normalised.
+def decode_envelopes(raw: DataFrame, with_arrival: bool = False, columns: Sequence[str] = EVENT_COLUMNS[1:]) -> DataFrame:
+    """Valid captured events, one per seq, flattened and normalised: ``seq`` and the event ``columns`` asked for.
 
-    Copies of a seq may differ, so the one that counts is chosen before the verdict.
+    Copies of a seq may differ, so the one that counts is chosen before the verdict.  That choice shuffles
+    all columns it returns, so jobs name those that they need.
     """
-    c = classify_changes(raw).drop("value")
-    d = first_per_seq(c)
-    d = d.where(_valid(d))
-    cols = list(EVENT_COLUMNS) + (["first_arrival"] if with_arrival else [])
-    return d.select(*cols)
+    c = classify_changes(raw)
+    d = first_per_seq(c.select("seq", "arrived_at", "copy", F.coalesce(_valid(c), F.lit(False)).alias("_valid"), *columns))
+    return d.where("_valid").select("seq", *columns, *(["first_arrival"] if with_arrival else []))
 
 
 def split_valid_changes(raw: DataFrame) -> DataFrame:

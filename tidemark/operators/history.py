@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.ordered import previous_row
 from tidemark.schemas import ASSIGNMENT_FIELDS
 
 
@@ -55,11 +54,14 @@ def assignment_history(events: DataFrame) -> DataFrame:
 
 
 def change_chain_breaks(events: DataFrame) -> DataFrame:
-    """Updates and deletes whose before image differs from the previous change's after image."""
+    """Updates and deletes whose before image differs from the previous change's after image.
+
+    One assignment has few changes, so a window per id stays small.
+    """
     e = _with_id(events)
     prev_value = F.struct(F.col("seq").alias("seq"), F.col("op").alias("op"),
                           F.struct(*[F.col(f"after_{f}").alias(f) for f in ASSIGNMENT_FIELDS]).alias("img"))
-    withprev = previous_row(e, "seq", ["id"], prev_value, name="prev")
+    withprev = e.withColumn("prev", F.lag(prev_value).over(Window.partitionBy("id").orderBy("seq")))
     cand = withprev.where(F.col("op").isin("u", "d") & F.col("prev").isNotNull())
     diffs = F.array_compact(F.array(*[
         F.when(~F.col(f"before_{f}").eqNullSafe(F.col("prev.img")[f]), F.lit(f)) for f in ASSIGNMENT_FIELDS]))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.ordered import running_max_before
@@ -48,11 +48,12 @@ def classify_late_samples(samples: DataFrame, tolerance_s: int = LATE_TOLERANCE_
 
     in_order: later than every earlier sample of its series.  out_of_order: not,
     but within the tolerance of the newest earlier sample of any series.
-    too_old: otherwise.  Both running maxima use the bucketed scan.
+    too_old: otherwise.  A series has one sample a minute, so a window holds it; the
+    maximum over all series is scanned in ranges of ``seq``.
     """
     s = promote_attributes(samples).withColumn("series", series_key())
-    s = running_max_before(s, "seq", "ts", groups=["series"], name="series_max")
-    s = running_max_before(s, "seq", "ts", name="all_max")
+    earlier = Window.partitionBy("series").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    s = running_max_before(s, "seq", "ts", name="all_max").withColumn("series_max", F.max("ts").over(earlier))
     in_order = F.col("series_max").isNull() | (F.col("ts") > F.col("series_max"))
     within = F.col("all_max").isNull() | (F.col("ts") >= F.col("all_max") - F.expr(f"INTERVAL {tolerance_s} SECONDS"))
     status = F.when(in_order, "in_order").when(within, "out_of_order").otherwise("too_old")
@@ -153,15 +154,15 @@ def evaluate_rules(instants: DataFrame, rules=RULES) -> DataFrame:
                  F.when(F.col("by") == "topic", label("topic")).alias("_topic_key"),
                  label("topic").alias("_topic"), label("partition").alias("_partition"), "skip_metadata")
          .where(~(F.col("skip_metadata") & (F.col("_topic") == METADATA_TOPIC))))
-    keys = ["rule", "eval_ts", "kafka_cluster_id", "kafka_broker_id", F.col("_topic_key").alias("topic")]
-    sums = x.where(F.col("shape") == "sum").groupBy(*keys).agg(F.sum("value").alias("value"))
-    counts = (x.where((F.col("shape") == "count_positive") & (F.col("value") > 0) & ~F.isnan("value"))
-              .groupBy(*keys).agg(F.count(F.lit(1)).cast("double").alias("value")))
-    per_part = (x.where(F.col("shape") == "max_per_partition")
-                .groupBy("rule", "eval_ts", "kafka_cluster_id", "kafka_broker_id", "_topic_key", "_topic", "_partition")
-                .agg(F.coalesce(F.max(F.when(~F.isnan("value"), F.col("value"))), F.lit(float("nan"))).alias("value")))
-    maxima = per_part.groupBy(*keys).agg(F.sum("value").alias("value"))
-    return sums.unionByName(counts).unionByName(maxima)
+    # Replicas of a partition first, where the rule takes their maximum; then the groups of all rules at once.
+    keys, by_partition = ["rule", "shape", "eval_ts", "kafka_cluster_id", "kafka_broker_id", "_topic_key"], F.col("shape") == "max_per_partition"
+    number = ~F.isnan("value")
+    parts = x.groupBy(*keys, F.when(by_partition, F.struct("_topic", "_partition")).alias("_part")).agg(
+        F.sum("value").alias("sum"), F.count(F.when(number & (F.col("value") > 0), 1)).cast("double").alias("positive"),
+        F.coalesce(F.max(F.when(number, F.col("value"))), F.lit(float("nan"))).alias("max"))
+    value = F.when(by_partition, F.col("max")).when(F.col("shape") == "count_positive", F.col("positive")).otherwise(F.col("sum"))
+    return (parts.groupBy(*keys).agg(F.sum(value).alias("value")).where("shape <> 'count_positive' or value > 0")
+            .select("rule", "eval_ts", "kafka_cluster_id", "kafka_broker_id", F.col("_topic_key").alias("topic"), "value"))
 
 
 def rule_series(instants: DataFrame, name: str) -> DataFrame:

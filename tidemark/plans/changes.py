@@ -6,18 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import cdc, envelopes, history, replay
-from tidemark.schemas import ASSIGNMENT_FIELDS, CAPTURED_DB, CAPTURED_TABLE
+from tidemark.schemas import ASSIGNMENT_FIELDS, CAPTURED_DB, CAPTURED_TABLE, EVENT_COLUMNS
 from tidemark.session import run_dir
 from tidemark.sources.changes import filter_captured as _filter_captured
 from tidemark.sources.tables import read_table
 
+POOLS, IDS = ("before_poolKey", "after_poolKey"), ("before_id", "after_id")
+
 
 def _raw(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "raw_changes")
 
 
-def _events(spark: SparkSession, root: str, with_arrival: bool = False) -> DataFrame:
-    return envelopes.decode_envelopes(_raw(spark, root), with_arrival=with_arrival)
+def _events(spark: SparkSession, root: str, *columns: str, with_arrival: bool = False) -> DataFrame:
+    """Decoded changes with ``seq`` and the named columns, or all."""
+    return envelopes.decode_envelopes(_raw(spark, root), with_arrival, columns or EVENT_COLUMNS[1:])
 
 
 def _snapshot(spark: SparkSession, root: str) -> DataFrame:
@@ -51,23 +54,23 @@ def normalize_timestamps(spark: SparkSession, root: str) -> DataFrame:
 
 
 def message_keys(spark: SparkSession, root: str) -> DataFrame:
-    return cdc.with_message_key(_events(spark, root)).select("seq", "message_key")
+    return cdc.with_message_key(_events(spark, root, *POOLS)).select("seq", "message_key")
 
 
 def routing_keys(spark: SparkSession, root: str) -> DataFrame:
-    return cdc.with_routing_key(_events(spark, root)).select("seq", "routing_key")
+    return cdc.with_routing_key(_events(spark, root, *POOLS)).select("seq", "routing_key")
 
 
 def keyless_changes(spark: SparkSession, root: str) -> DataFrame:
     """Side audit of keyless events; written beside the topic and returned."""
-    out = cdc.keyless_changes(_events(spark, root)).select("seq", "op", "ts_ms")
+    out = cdc.keyless_changes(_events(spark, root, "op", "ts_ms", *POOLS)).select("seq", "op", "ts_ms")
     path = run_dir(spark, "keyless_changes") + "/audit"
     out.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
 def route_by_key(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
-    return cdc.route_by_key(_events(spark, root), n)
+    return cdc.route_by_key(_events(spark, root, *POOLS), n)
 
 
 def cdc_snapshot_events(spark: SparkSession, root: str) -> DataFrame:
@@ -80,12 +83,12 @@ def snapshot_then_changes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pool_change_counts(spark: SparkSession, root: str) -> DataFrame:
-    events = cdc.snapshot_then_changes(_snapshot(spark, root), _events(spark, root))
+    events = cdc.snapshot_then_changes(_snapshot(spark, root), _events(spark, root, "op", "has_after", *IDS, *POOLS))
     return cdc.pool_change_counts(events)
 
 
 def pool_moves(spark: SparkSession, root: str) -> DataFrame:
-    return history.pool_moves(_events(spark, root))
+    return history.pool_moves(_events(spark, root, "op", "ts_ms", "has_before", "has_after", "after_id", *POOLS))
 
 
 def changed_columns_per_update(spark: SparkSession, root: str) -> DataFrame:
@@ -97,7 +100,7 @@ def dedupe_redelivered_changes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def assignment_history(spark: SparkSession, root: str) -> DataFrame:
-    return history.assignment_history(_events(spark, root))
+    return history.assignment_history(_events(spark, root, "op", *IDS, *POOLS))
 
 
 def change_chain_breaks(spark: SparkSession, root: str) -> DataFrame:
@@ -105,11 +108,11 @@ def change_chain_breaks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def change_lag_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    return history.change_lag_quantiles(_events(spark, root, with_arrival=True))
+    return history.change_lag_quantiles(_events(spark, root, "ts_ms", with_arrival=True))
 
 
 def progress_milestones(spark: SparkSession, root: str, every: int = 10000) -> DataFrame:
-    return cdc.progress_milestones(_events(spark, root, with_arrival=True), every)
+    return cdc.progress_milestones(_events(spark, root, "op", with_arrival=True), every)
 
 
 def replay_state(spark: SparkSession, root: str) -> DataFrame:

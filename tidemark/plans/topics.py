@@ -196,7 +196,7 @@ def cdc_publish_changes(spark: SparkSession, root: str, partitions: int = 3) ->
     out, rejects = change_topic(spark, root, partitions)
     base = run_dir(spark, "cdc_publish")
     rejects.write.mode("overwrite").parquet(base + "/rejects")
-    cdc.progress_milestones(envelopes.decode_envelopes(read_table(spark, root, "raw_changes"), with_arrival=True)) \
+    cdc.progress_milestones(envelopes.decode_envelopes(read_table(spark, root, "raw_changes"), True, ["op"])) \
         .write.mode("overwrite").parquet(base + "/progress")
     # A partition's files follow each other in log order, and so do the rows in each; encoded once, for the ranges too.
     order = ["partition", "seq", "row_id"]
