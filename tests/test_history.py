@@ -96,3 +96,10 @@ def test_published_topic_keeps_log_order_over_files(spark, data_dir):
     for partition in (0, 1):
         log = [seq for key in sorted(files) if key[0] == partition for seq in files[key]]
         assert log and log == sorted(log)
+
+
+def test_published_changes_read_back_as_they_were(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    want = changes.snapshot_then_changes(spark, root)
+    got = topics.change_topic_roundtrip(spark, root).select(want.columns)
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
