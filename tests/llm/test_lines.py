@@ -1,18 +1,20 @@
 import random
 
-from tidemark.llm.lines import chunks, remove_repeated_lines
+from tidemark.llm.lines import LONG_LINE, cut, passages, remove_repeated_lines
 
 
 def brute(rows):
-    """The first place of each chunk, by id and order, keeps it."""
+    """Two neighbouring lines, or a long one, go where an earlier place holds them."""
     seen, out = set(), {}
     for doc, text in sorted(rows, key=lambda r: r[0]):
-        kept = []
-        for chunk, skip, free in chunks(text) if text is not None else []:
-            if not free or (chunk, skip) not in seen:
-                kept.append(chunk[skip:])
-            seen |= {(chunk, skip)} if free else set()
-        out[doc] = None if text is None else "\n".join(kept)
+        lines, gone = text.split("\n") if text is not None else [], set()
+        for i, line in enumerate(lines):
+            for n in (1, 2):
+                part = tuple(lines[i:i + n])
+                if len(part) == n and all(part) and (n == 2 or len(line.split()) >= LONG_LINE):
+                    gone |= set(range(i, i + n)) if part in seen else set()
+                    seen.add(part)
+        out[doc] = None if text is None else "\n".join(line for i, line in enumerate(lines) if i not in gone)
     return out
 
 
@@ -30,15 +32,36 @@ def test_repeats_keep_their_first_place(spark):
     assert {g.doc_id: g.text for g in got} == brute([x[:2] for x in rows])
     by = {g.doc_id: g for g in got}
     assert by[8].text == "" and by[8].removed_lines == 12
-    assert all(by[i].removed_lines >= 8 for i in range(9, 29)) and all(by[i].removed_lines == 1 for i in range(30, 34))
+    assert all(by[i].removed_lines == 12 for i in range(9, 29)) and all(by[i].removed_lines == 1 for i in range(30, 34))
     assert all(by[i].removed_lines == 0 for i in range(8))
 
 
-def test_chunks_give_the_text_back():
+def test_short_passages_go_in_any_context(spark):
+    r = random.Random(7)
+    line = lambda: " ".join(str(r.randrange(10**6)) for _ in range(r.choice((3, 12, 30))))
+    some = lambda: [line() for _ in range(r.randrange(6))]
+    texts, want = [], []
+    for size in (2, 3, 4, 5, 6) * 8:
+        passage = [line() for _ in range(size)]
+        for copy in range(3):
+            before, after = some(), some()
+            texts.append("\n".join(before + passage + after))
+            want.append("\n".join(before + passage * (copy == 0) + after))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    assert [g.text for g in remove_repeated_lines(docs).orderBy("doc_id").collect()] == want
+
+
+def test_equal_rows_and_missing_ids(spark):
+    rows = [(None, "a\nb"), (None, "a\nb"), (None, "c\nd"), (1, "x\n\na\nb\n\ny"), (1, "w\n\na\nb\n\nz"), (2, "\nc\nd\n\n")]
+    got = remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((g.doc_id or 0, g.text) for g in got) == [(0, "a\nb"), (0, "a\nb"), (0, "c\nd"), (1, "w\n\nz"), (1, "x\n\ny"), (2, "")]
+
+
+def test_texts_without_repeats_stay():
     r = random.Random(1)
     for _ in range(200):
         text = "".join(r.choice("ab \n") for _ in range(r.randrange(60)))
-        assert "\n".join(c[skip:] for c, skip, _ in chunks(text)) == text
+        assert cut(text, range(len(passages(text)[1]))) == (text, 0)
 
 
 def test_empty_table(spark):

@@ -1,16 +1,16 @@
 """Removing passages of several lines that other documents already hold.
 
-A text is cut into chunks of lines where a rolling hash over the last two line hashes says so, so an
-inserted line shifts no later boundary.  A line of ``LONG_LINE`` words or more is a chunk of its own.
-A single line left at the end goes with the chunk before it, if both are repeated together.
-Chunks are grouped by hash and then by their whole text, and each keeps its first place only.
+Every line is looked up together with the next one, blank lines apart, and a line of ``LONG_LINE`` words or more
+also alone.  So the text around a shared passage doesn't matter: each of its lines is found, however short it is.
+Lookups go by hash first.  Only passages whose hash occurs again are then compared by their whole text.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from zlib import crc32
+from collections.abc import Iterable, Iterator
+from hashlib import blake2b
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,61 +18,86 @@ from pyspark.sql import functions as F
 LONG_LINE = 50
 
 
-def chunks(text: str) -> Iterator[tuple[str, int, bool]]:
-    """A text's chunks, and whether a repeat of each may go.  The number between them tells how many leading
-    characters are context that belongs to the chunk before; what follows, joined by line feeds, is the text.
+def _filled(line: str) -> bool:
+    return bool(line) and not line.isspace()
 
-    Only chunks of two lines that are not blank, or with one long line, may go.
+
+def passages(text: str) -> tuple[list[str], list[tuple[int, int]]]:
+    """A text's lines, and the ranges of them that may go if they are repeated."""
+    lines = text.split("\n")
+    filled = [i for i, line in enumerate(lines) if _filled(line)]
+    long = [i for i in filled if len(lines[i]) >= 2 * LONG_LINE - 1 and len(lines[i].split()) >= LONG_LINE]
+    return lines, [(a, b + 1) for a, b in zip(filled, filled[1:])] + [(i, i + 1) for i in long]
+
+
+def cut(text: str, kept: Iterable[int]) -> tuple[str, int]:
+    """``text`` without the passages whose numbers are not in ``kept``, and the number of lines cut.
+
+    Blank lines go with the line before them, those at the start with the first line.
     """
-    held, last, filled, before = [], 0, 0, ""
-    for line in text.split("\n"):
-        now = crc32(line.encode("utf-8", "surrogatepass"))
-        if len(line) >= 2 * LONG_LINE - 1 and len(line.split()) >= LONG_LINE:
-            if held:
-                yield "\n".join(held), 0, filled > 1
-            yield line, 0, True
-            held, last, filled, before = [], 0, 0, line
-            continue
-        held.append(line)
-        filled += not (not line or line.isspace())
-        rolling = (now ^ (last << 7 | last >> 25)) * 0x9E3779B1 & 0xFFFFFFFF
-        last = now
-        if filled > 1 and rolling >> 31:
-            before = "\n".join(held)
-            yield before, 0, True
-            held, filled = [], 0
-    if held and before and filled < 2:
-        yield "\n".join([before, *held]), len(before) + 1, True
-    elif held:
-        yield "\n".join(held), 0, filled > 1
-
-
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    (lines, ranges), kept = passages(text), set(kept)
+    gone = {i for no, lines_of in enumerate(ranges) if no not in kept for i in range(*lines_of)}
+    if not gone:
+        return text, 0
+    left, going = [], next(i for i, line in enumerate(lines) if _filled(line)) in gone
+    for i, line in enumerate(lines):
+        going = i in gone if _filled(line) else going
+        if not going:
+            left.append(line)
+    return "\n".join(left), len(lines) - len(left)
+
+
+def _batch(rows: list[tuple], last: str, kind: pa.DataType) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
+        list(zip(*rows)) or [[]] * 4, (pa.int64(), pa.int64(), pa.int32(), kind))], ["doc_id", "mark", "no", last])
+
+
+def _hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        out = []
+        rows = []
         for doc, mark, text in zip(*(c.to_pylist() for c in batch.columns)):
-            # A first row without text stays whatever else goes, and holds the number of lines.
-            out.append((doc, mark, -1, "", 0, False, -text.count("\n") - 1))
-            out += [(doc, mark, no, chunk, skip, free, chunk.count("\n", skip) + 1) for no, (chunk, skip, free) in enumerate(chunks(text))]
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
-            list(zip(*out)) or [[]] * 7, (pa.int64(), pa.int64(), pa.int32(), pa.string(), pa.int32(), pa.bool_(), pa.int32()))],
-            ["doc_id", "mark", "no", "chunk", "skip", "free", "lines"])
+            lines, ranges = passages(text)
+            for no, (a, b) in enumerate(ranges):
+                digest = blake2b("\n".join(lines[a:b]).encode("utf-8", "surrogatepass"), digest_size=8).digest()
+                rows.append((doc, mark, no, int.from_bytes(digest, "little", signed=True)))
+        yield _batch(rows, "hash", pa.int64())
+
+
+def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = []
+        for doc, mark, text, single in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "_mark", "text", "_single"))):
+            lines, ranges = passages(text or "")
+            single = set(single or ())
+            rows += [(doc, mark, no, "\n".join(lines[a:b])) for no, (a, b) in enumerate(ranges) if no not in single]
+        yield _batch(rows, "passage", pa.string())
+
+
+def _left(texts: pd.Series, kept: pd.Series) -> pd.DataFrame:
+    rows = [(None, 0) if text is None else cut(text, numbers) for text, numbers in zip(texts, kept)]
+    return pd.DataFrame(rows, columns=["text", "removed_lines"])
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
-    """``docs`` with repeated chunks cut from ``text``, and the cut lines counted as ``removed_lines``.
+    """``docs`` with repeated passages cut from ``text``, and the cut lines counted as ``removed_lines``.
 
-    The first place of a chunk, by ``doc_id`` and place in the text, keeps it.  All rows and other columns stay;
-    null texts stay null, and a text that repeats others throughout becomes empty.  Rows that repeat a document
-    whole are one document.
+    The first place of a passage, by ``doc_id`` and place in the text, keeps it.  Where passages overlap, a line goes
+    if one of them is repeated; the first place of a line always stays.  All rows and other columns stay; null texts
+    stay null, and a text that repeats others throughout becomes empty.  Rows that repeat a document whole are one
+    document.
     """
     docs = docs.drop("removed_lines").withColumn("_mark", F.xxhash64("text"))
-    pieces = docs.where("text is not null").select("doc_id", "_mark", "text").mapInArrow(
-        _cut, "doc_id long, mark long, no int, chunk string, skip int, free boolean, lines int")
-    place = F.struct("doc_id", "mark", "no", "lines")
-    firsts = (pieces.withColumn("own", F.when(~F.col("free"), place)).groupBy(F.xxhash64("chunk", "skip", "own").alias("hash"), "chunk", "skip", "own")
-              .agg(F.min(place).alias("first")).select("first.*", F.substr("chunk", F.col("skip") + 1).alias("chunk")))
-    texts = (firsts.groupBy("doc_id", "mark").agg(F.array_sort(F.collect_list(F.struct("no", "chunk"))).alias("held"), (-F.sum("lines")).cast("int").alias("removed_lines"))
-             .select(F.col("doc_id").alias("_doc"), F.col("mark").alias("_m"), F.array_join(F.slice("held.chunk", 2, 1 << 30), "\n").alias("text"), "removed_lines"))
-    joined = docs.drop("text").join(texts, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("_mark") == F.col("_m")), "left")
-    return joined.select(*[c for c in docs.columns if c != "_mark"], F.coalesce("removed_lines", F.lit(0)).alias("removed_lines"))
+    first = F.min(F.struct("doc_id", "mark", "no")).alias("first")
+
+    def with_numbers(docs: DataFrame, places: DataFrame, name: str) -> DataFrame:
+        numbers = places.select("first.*").groupBy(F.col("doc_id").alias("_doc"), F.col("mark").alias("_m")).agg(F.collect_list("no").alias(name))
+        return docs.join(numbers, F.col("doc_id").eqNullSafe(F.col("_doc")) & F.col("_mark").eqNullSafe(F.col("_m")), "left").drop("_doc", "_m")
+
+    hashes = docs.where("text is not null").select("doc_id", "_mark", "text").mapInArrow(_hashes, "doc_id long, mark long, no int, hash long")
+    docs_single = with_numbers(docs, hashes.groupBy("hash").agg(first, F.count("*").alias("n")).where("n = 1"), "_single")
+    # All columns are passed on, so that both uses of the joined documents can share one shuffle.
+    shared = docs_single.mapInArrow(_shared, "doc_id long, mark long, no int, passage string")
+    firsts = shared.groupBy(F.xxhash64("passage").alias("hash"), "passage").agg(first)
+    kept = F.concat(*[F.coalesce(c, F.array().cast("array<int>")) for c in ("_single", "_first")])
+    left = with_numbers(docs_single, firsts, "_first").withColumn("_left", F.pandas_udf(_left, "text string, removed_lines int")("text", kept))
+    return left.select(*[F.col("_left.text").alias("text") if c == "text" else c for c in docs.columns if c != "_mark"], "_left.removed_lines")
