@@ -33,6 +33,19 @@ def test_values_keep_their_format(spark):
     assert {r.text for r in pseudonymize(docs, "other").collect()} != {r.text for r in got.values()}
 
 
+# The card numbers and what stands beside them are made up for the test.
+def test_cards_beside_other_numbers(spark):
+    cards = ["4111111111111111", "4111 1111 1111 1111", "4111-1111-1111-1111", "3782 822463 10005", "378282246310005", "5500 0055 5555 5559"]
+    around = ["{}", "{} 123", "{} 12/27", "{} 12/27 123", "{}-123", "123 {}", "1234 {}", "12/27 {} 1234", "7 {} 8", "{} {}", "2024 {}, 99"]
+    rows = [(i * 100 + j, form.replace("{}", card)) for i, card in enumerate(cards) for j, form in enumerate(around)]
+    got = {r.doc_id: r.text for r in pseudonymize(spark.createDataFrame(rows, "doc_id long, text string"), "secret").collect()}
+    for i, card in enumerate(cards):
+        new = got[i * 100]
+        assert new != card and valid(new)
+        assert [got[i * 100 + j] for j in range(len(around))] == [form.replace("{}", new) for form in around]
+    assert got[0] == got[100].replace(" ", "") == got[200].replace("-", "")
+
+
 def test_permutation_is_one_to_one(spark):
     pairs = spark.range(7 * 30).select(F.array(F.floor(F.col("id") / 30), F.col("id") % 30).alias("v"))
     out = pairs.select(permute(F.col("v"), F.array(F.lit(7), F.lit(30)), "k").alias("p")).distinct().collect()

@@ -20,6 +20,12 @@ IDENTITY = r"\d{3}-\d{2}-\d{4}"
 CARD = r"\d(?:[ -]?\d){12,18}"
 START, END = r"(?<![A-Za-z0-9._%+@-])", r"(?![A-Za-z0-9]|[.@-][A-Za-z0-9])"
 PATTERN = f"{START}(?:{'|'.join((EMAIL, ADDRESS, DATE, PHONE, IDENTITY, CARD))}){END}"
+#: Cards as they are printed.  Between other numbers, a grouped one must start like those of an issuer.
+CARD_START, CARD_END = r"(?<![A-Za-z0-9._%+@])(?<![A-Za-z]-)", r"(?![A-Za-z0-9]|[.@][A-Za-z0-9]|-[A-Za-z])"
+ISSUER = r"(?:(?<![0-9][ -])|(?=[3-6]|2[2-7]))"
+FOURS = r"\d{4}([ -])\d{4}\2\d{4}\2\d{4}"
+PRINTED = (rf"\d{{13,19}}|{ISSUER}(?:{FOURS}|\d{{4}}[ -]\d{{6}}[ -]\d{{4,5}}|\d{{4}}[ -]\d{{4}}[ -]\d{{4}}[ -]\d{{2,3}}|\d{{6}}[ -]\d{{13}})",
+           rf"{ISSUER}{FOURS}\2\d{{3}}")
 #: The Gregorian calendar repeats after 400 years of 146,097 days, which is 189 times 773.
 FIRST_DAY, DAYS = "1800-01-01", (189, 773)
 
@@ -100,6 +106,16 @@ def pseudonym(value: Column, key: str) -> Column:
     return F.coalesce(changed, value)
 
 
+def _pattern(text: Column) -> Column:
+    """``PATTERN``, or one that first finds the cards with a right check digit, whatever numbers stand beside them."""
+    printed = F.concat(*[F.regexp_extract_all(text, F.lit(f"{CARD_START}(?=({form}){CARD_END})"), F.lit(1)) for form in PRINTED])
+    valid = F.filter(F.array_distinct(printed), lambda v: _luhn(_digits(v)) == F.substring(v, -1, 1))
+    cards = F.when(text.rlike(CARD), F.array_join(valid, "|"))
+    others = "|".join((EMAIL, ADDRESS, DATE, PHONE, IDENTITY))
+    return F.when(cards != "", F.concat(
+        F.lit(f"{CARD_START}(?:"), cards, F.lit(f"){CARD_END}|{START}(?:{others}|\\d(?:(?![ -](?:"), cards, F.lit(f"){CARD_END})[ -]?\\d){{12,18}}){END}"))).otherwise(PATTERN)
+
+
 def pseudonymize(docs: DataFrame, key: str, column: str = "text") -> DataFrame:
     """``docs`` with its texts' personal values replaced, and their number added as ``pseudonyms``.
 
@@ -107,12 +123,12 @@ def pseudonymize(docs: DataFrame, key: str, column: str = "text") -> DataFrame:
     Values that only look like personal ones, such as card numbers with a wrong check digit, stay.
     """
     text = F.col(column)
-    found = F.regexp_extract_all(text, F.lit(PATTERN), F.lit(0))
+    found = F.regexp_extract_all(text, F.col("_pattern"), F.lit(0))
     count = F.size(F.filter(F.zip_with("_found", "_new", lambda a, b: a != b), lambda x: x))
     # Most texts hold neither digits nor addresses and are passed on unread.
     likely = text.rlike("[0-9@]")
-    return (docs.withColumn("_found", F.when(likely, found)).withColumn("_new", F.transform("_found", lambda v: pseudonym(v, key)))
+    return (docs.withColumn("_pattern", F.when(likely, _pattern(text))).withColumn("_found", F.when(likely, found)).withColumn("_new", F.transform("_found", lambda v: pseudonym(v, key)))
             .withColumn("pseudonyms", F.greatest(F.lit(0), F.coalesce(count, F.lit(0))))
             .withColumn(column, F.when(F.size("_found") > 0, F.array_join(F.zip_with(
-                F.split(text, PATTERN, -1), "_new", lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")).otherwise(text))
-            .drop("_found", "_new"))
+                F.split(text, F.col("_pattern"), -1), "_new", lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")).otherwise(text))
+            .drop("_pattern", "_found", "_new"))
