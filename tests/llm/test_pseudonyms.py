@@ -46,6 +46,21 @@ def test_cards_beside_other_numbers(spark):
     assert got[0] == got[100].replace(" ", "") == got[200].replace("-", "")
 
 
+# The dates and numbers are made up for the test.
+def test_forms_of_dates_and_phones(spark):
+    values = ["1985-03-14", "14.03.1985", "03/14/1985", "555 123 4567", "555.123.4567", "+49 30 1234567", "+44 20 7946 0958", "+493012345678"]
+    same = ["31.02.1985", "13/14/1985", "10 555 123 4567", "+12 34", "1985-03-14Test"]
+    rows = list(enumerate([*values, *same, "1985-03-14T10:00:00Z", "Born 14.03.1985.", "123 456 4111 1111 1111 1111", "4111 1111 1111 1111"]))
+    got = [r.text for r in pseudonymize(spark.createDataFrame(rows, "doc_id long, text string"), "secret").orderBy("doc_id").collect()]
+    new = dict(zip(values, got))
+    assert all(a != b and re.sub("[0-9]", "9", a) == re.sub("[0-9]", "9", b) for a, b in new.items())
+    year, month, day = new[values[0]].split("-")
+    assert new[values[1]] == f"{day}.{month}.{year}" and new[values[2]] == f"{month}/{day}/{year}"
+    assert new[values[5]].startswith("+49 ") and new[values[6]].startswith("+44 ")
+    assert got[8:13] == same
+    assert got[13:16] == [new[values[0]] + "T10:00:00Z", f"Born {new[values[1]]}.", f"123 456 {got[16]}"]
+
+
 def test_permutation_is_one_to_one(spark):
     pairs = spark.range(7 * 30).select(F.array(F.floor(F.col("id") / 30), F.col("id") % 30).alias("v"))
     out = pairs.select(permute(F.col("v"), F.array(F.lit(7), F.lit(30)), "k").alias("p")).distinct().collect()

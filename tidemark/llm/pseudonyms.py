@@ -14,12 +14,17 @@ from pyspark.sql import functions as F
 ROUNDS = 8
 EMAIL = r"[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}"
 ADDRESS = r"\d{1,3}(?:\.\d{1,3}){3}"
-DATE = r"\d{4}-\d{2}-\d{2}"
+DATE = r"\d{4}-\d{2}-\d{2}|\d{2}\.\d{2}\.\d{4}|\d{2}/\d{2}/\d{4}"
+#: A date that a time follows, as in ``1985-03-14T10:00``.
+STAMP = r"\d{4}-\d{2}-\d{2}(?=T\d{2}:?\d{2})"
+FORMATS = ("yyyy-MM-dd", "dd.MM.yyyy", "MM/dd/yyyy")
 PHONE = r"\+?\d{1,3}[ .-]?\(\d{3}\)[ .-]?\d{3}[ .-]?\d{4}|\(\d{3}\)[ .-]?\d{3}[ .-]?\d{4}|\d{3}-\d{3}-\d{4}"
+#: With a country code, or three groups parted by blanks or points and no number beside them.
+PHONE += r"|\+\d(?:[ .-]?\d){7,14}|(?<![0-9] )(?:\d{3} \d{3} \d{4}|\d{3}\.\d{3}\.\d{4})(?! [0-9])"
 IDENTITY = r"\d{3}-\d{2}-\d{4}"
 CARD = r"\d(?:[ -]?\d){12,18}"
 START, END = r"(?<![A-Za-z0-9._%+@-])", r"(?![A-Za-z0-9]|[.@-][A-Za-z0-9])"
-PATTERN = f"{START}(?:{'|'.join((EMAIL, ADDRESS, DATE, PHONE, IDENTITY, CARD))}){END}"
+PATTERN = f"{START}(?:{STAMP}|(?:{'|'.join((EMAIL, ADDRESS, DATE, PHONE, IDENTITY, CARD))}){END})"
 #: Cards as they are printed.  Between other numbers, a grouped one must start like those of an issuer.
 CARD_START, CARD_END = r"(?<![A-Za-z0-9._%+@])(?<![A-Za-z]-)", r"(?![A-Za-z0-9]|[.@][A-Za-z0-9]|-[A-Za-z])"
 ISSUER = r"(?:(?<![0-9][ -])|(?=[3-6]|2[2-7]))"
@@ -90,16 +95,18 @@ def pseudonym(value: Column, key: str) -> Column:
     octets = F.split(value, r"\.").cast("array<int>")
     body = swapped(F.substring(digits, F.lit(1), F.length(digits) - 1))
     card = F.concat(body, _luhn(F.concat(body, F.lit("0"))))
-    day = F.datediff(F.try_to_date(value, "yyyy-MM-dd"), F.lit(FIRST_DAY).cast("date"))
+    day = F.datediff(F.coalesce(*[F.try_to_date(value, form) for form in FORMATS]), F.lit(FIRST_DAY).cast("date"))
     new = permute(F.array(F.floor(day / DAYS[1]), day % DAYS[1]), F.array(*map(F.lit, DAYS)), key)
     date = F.date_add(F.lit(FIRST_DAY).cast("date"), (F.get(new, F.lit(0)) * DAYS[1] + F.get(new, F.lit(1))).cast("int"))
-    country = F.when(value.rlike(r"^\+?\d{1,3}[ .-]?\("), F.regexp_extract(value, r"^\+?(\d+)", 1)).otherwise("")
+    country = F.when(value.rlike(r"^\+?\d{1,3}[ .-]?\(|^\+\d{1,3}[ .-]"), F.regexp_extract(value, r"^\+?(\d+)", 1)).otherwise("")
     local = F.substring(digits, F.length(country) + 1, F.length(digits))
     changed = (
         F.when(value.contains("@"), _email(value, key))
         .when(is_(ADDRESS), F.when(F.forall(octets, lambda x: x < 256),
               F.array_join(permute(octets, F.transform(octets, lambda _: F.lit(256)), key).cast("array<string>"), ".")))
-        .when(is_(DATE), F.when(day.between(0, DAYS[0] * DAYS[1] - 1), F.date_format(date, "yyyy-MM-dd")))
+        .when(is_(DATE), F.when(day.between(0, DAYS[0] * DAYS[1] - 1),
+              F.when(value.contains("-"), F.date_format(date, FORMATS[0])).when(value.contains("."), F.date_format(date, FORMATS[1]))
+              .otherwise(F.date_format(date, FORMATS[2]))))
         .when(is_(PHONE), _filled(value, F.concat(country, swapped(local))))
         .when(is_(IDENTITY), _filled(value, swapped(digits)))
         .when(_luhn(digits) == F.substring(digits, -1, 1), _filled(value, card)))
@@ -113,7 +120,7 @@ def _pattern(text: Column) -> Column:
     cards = F.when(text.rlike(CARD), F.array_join(valid, "|"))
     others = "|".join((EMAIL, ADDRESS, DATE, PHONE, IDENTITY))
     return F.when(cards != "", F.concat(
-        F.lit(f"{CARD_START}(?:"), cards, F.lit(f"){CARD_END}|{START}(?:{others}|\\d(?:(?![ -](?:"), cards, F.lit(f"){CARD_END})[ -]?\\d){{12,18}}){END}"))).otherwise(PATTERN)
+        F.lit(f"{CARD_START}(?:"), cards, F.lit(f"){CARD_END}|{START}(?:{STAMP}|(?:{others}|\\d(?:(?![ -](?:"), cards, F.lit(f"){CARD_END})[ -]?\\d){{12,18}}){END})"))).otherwise(PATTERN)
 
 
 def pseudonymize(docs: DataFrame, key: str, column: str = "text") -> DataFrame:
