@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm import bpe, queries
@@ -33,17 +33,37 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> Data
         "n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``_key`` that only equal rows share, as ids may repeat or be missing."""
+    return docs.withColumn("_key", F.xxhash64(*[part(c) for c in ("doc_id", "source", "text") for part in (F.isnull, F.col)]))
+
+
+def _nth() -> Column:
+    """A row's number among those of its key."""
+    return F.row_number().over(Window.partitionBy("_key").orderBy("_key"))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
-    kept = jaccard_groups(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
+    """One row of each group of near duplicates, with the smallest id; texts without words all stay."""
+    rows = _keyed(docs)
+    groups = jaccard_groups(rows.select(F.col("_key").alias("doc_id"), "text")).distinct()
+    ids = rows.select("_key", F.col("doc_id").alias("_id")).distinct()
+    least = F.min(F.struct(F.isnull("_id"), "_id", "doc_id")).alias("least")
+    kept = (groups.join(ids, F.col("doc_id") == F.col("_key")).groupBy("component_id").agg(least, (F.max("n_shingles") > 0).alias("_one"))
+            .select(F.col("least.doc_id").alias("_key"), "_one"))
+    return rows.join(kept, "_key").withColumn("_nth", _nth()).where("_nth = 1 or not _one").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents as often as the mix takes them; one that its budget cuts short counts whole."""
-    taken = mix(docs).where("taken > 0").select(F.col("doc_id").alias("_id"), F.ceil(F.col("taken") / F.col("size")).cast("int").alias("_times"))
-    return docs.join(taken, F.col("doc_id").eqNullSafe(F.col("_id"))).withColumn(
-        "_time", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(docs.columns)
+    rows = _keyed(docs)
+    taken = mix(rows.select(F.col("_key").alias("doc_id"), "source", "text")).where("size > 0").select(
+        F.col("doc_id").alias("_key"), F.ceil(F.col("taken") / F.col("size")).cast("int").alias("times"))
+    # Equal rows are taken equally often, or some of them once more.
+    times = taken.groupBy("_key").agg(F.min("times").alias("_least"), (F.sum("times") - F.min("times") * F.count("*")).alias("_more"))
+    return (rows.join(times.where("_least + _more > 0"), "_key").withColumn("_nth", _nth())
+            .withColumn("_times", F.col("_least") + (F.col("_nth") <= F.col("_more")).cast("int")).where("_times > 0")
+            .withColumn("_time", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(docs.columns))
 
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
