@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import bpe, embeddings, exact, jaccard, lines, mixing, pseudonyms, sharding, toxicity, urls
+from tidemark.llm import bpe, embeddings, exact, jaccard, lines, mixing, pseudonyms, secrets, sharding, toxicity, urls
 from tidemark.sources.tables import table_path
 
 #: Host and path prefixes with a fixed verdict; the longest that fits a URL decides.
@@ -82,3 +82,12 @@ def pseudonymous_texts(spark: SparkSession, root: str) -> DataFrame:
     """Replace personal values in every text.  Set the secret ``spark.tidemark.pseudonym.key`` in production."""
     key = spark.conf.get("spark.tidemark.pseudonym.key", "tidemark")
     return pseudonyms.pseudonymize(_read(spark, root, "documents"), key)
+
+
+def secret_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Find secrets in every text, with models that learn from the secrets of a usual form."""
+    docs = _read(spark, root, "documents")
+    found = secrets.find_secrets(docs, secrets.fit(secrets.labelled_strings(docs)))
+    usual = F.filter("spans", lambda s: s["kind"] != "random")
+    return found.select("doc_id", *[F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in secrets.FORMS],
+                        F.sha2(secrets.spans_text(usual), 256).alias("base_sha256"), secrets.spans_text(F.col("spans")).alias("spans"))
