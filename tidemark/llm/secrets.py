@@ -20,8 +20,8 @@ ASSIGNED = re.compile(r"""(?=[past])(password|passwd|secret|token|api_?key)["']?
 FORMS = {"assign": ASSIGNED, "access": re.compile(r"AKIA[A-Z0-9]{16,}"), "hex": re.compile(r"[0-9a-f]{24,}")}
 LEAST_ASSIGNED = 6
 STRING = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
-#: How much likelier, as a natural logarithm, a string must be under the model of random strings.
-SURE = 12.0
+#: How much likelier, as a natural logarithm per character, a string must be under the model of random strings.
+SURE = 2.0
 SPANS = "array<struct<kind:string,start:long,end:long>>"
 
 ALPHABET = "abcdefghijklmnopqrstuvwxyz0123456789+/_.=-"
@@ -95,7 +95,7 @@ def find_secrets(docs: DataFrame, ratios: np.ndarray, sure: float = SURE) -> Dat
     def spans(text: str) -> list[dict]:
         found = usual_forms(text)
         free = lambda m: all(m.end() <= start or end <= m.start() for start, end, *_ in found)
-        more = [(m.start(), m.end(), "random", "") for m in STRING.finditer(text) if free(m) and flat[pairs(m.group())].sum() >= sure]
+        more = [(m.start(), m.end(), "random", "") for m in STRING.finditer(text) if free(m) and flat[pairs(m.group())].mean() >= sure]
         return [{"kind": kind, "start": start, "end": end} for start, end, kind, _ in sorted(found + more, key=lambda x: x[0])]
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
