@@ -21,7 +21,8 @@ FORMS = {"assign": ASSIGNED, "access": re.compile(r"AKIA[A-Z0-9]{16,}"), "hex":
 LEAST_ASSIGNED = 6
 STRING = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
 #: How much likelier, as a natural logarithm per character, a string must be under the model of random strings.
-SURE = 2.0
+SURE = 1.0
+PRIOR = 20  # pairs that a character's share counts for
 SPANS = "array<struct<kind:string,start:long,end:long>>"
 
 ALPHABET = "abcdefghijklmnopqrstuvwxyz0123456789+/_.=-"
@@ -81,16 +82,26 @@ def fit(samples: DataFrame) -> np.ndarray:
     seen = np.zeros(2 * SIZE * SIZE)
     for r in known.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).collect():
         seen[r.pair] = r.n
-    ordinary, random = seen.reshape(2, SIZE, SIZE) + 1.0
-    return np.log(random / random.sum(1, keepdims=True)) - np.log(ordinary / ordinary.sum(1, keepdims=True))
+    return ratios(*seen.reshape(2, SIZE, SIZE))
 
 
-def find_secrets(docs: DataFrame, ratios: np.ndarray, sure: float = SURE) -> DataFrame:
+def ratios(ordinary: np.ndarray, random: np.ndarray) -> np.ndarray:
+    """How much likelier each character is after another in random strings, as a logarithm, from counts of pairs.
+
+    Where few pairs were seen, the character's share of all characters decides, which is never quite nothing.
+    """
+    def chances(seen: np.ndarray) -> np.ndarray:
+        share = 0.99 * seen.sum(0) / max(1, seen.sum()) + 0.01 / SIZE
+        return (seen + PRIOR * share) / (seen.sum(1, keepdims=True) + PRIOR)
+    return np.log(chances(random)) - np.log(chances(ordinary))
+
+
+def find_secrets(docs: DataFrame, model: np.ndarray, sure: float = SURE) -> DataFrame:
     """``(doc_id, spans)`` for every row: where secrets start and end in characters, and their kinds.
 
     A string of kind ``random`` never overlaps a secret of a usual form.  Null and empty texts have no spans.
     """
-    flat = ratios.ravel()
+    flat = model.ravel()
 
     def spans(text: str) -> list[dict]:
         found = usual_forms(text)
