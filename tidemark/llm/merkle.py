@@ -18,7 +18,7 @@ from tidemark.session import checkpointed
 
 ALL = ""  # name of the tree over all sources; those of the sources start with "-" or "="
 BYTES = 32
-#: Ancestor tables of at most so many rows are broadcast.
+#: Ancestor tables of at most so many rows are broadcast, and so many nodes are joined to parents in one task.
 FEW = 10_000
 
 
@@ -44,13 +44,13 @@ def _placed(rows: DataFrame, *order: str) -> DataFrame:
 def _climb(nodes: DataFrame, fan: int) -> tuple[list[DataFrame], DataFrame]:
     """(the steps of all nodes to their parents, level by level; the last node of each tree)."""
     steps, last, level = [], [], 0
-    most = nodes.agg(F.max("left")).first()[0] or 1
-    while most > 1:
+    most, count, trees = nodes.agg(F.max("left"), F.count("*"), F.count_if(F.col("pos") == 0)).first()
+    while (most or 1) > 1:
         last.append(nodes.where("left = 1"))
-        level, most = level + 1, -(-most // fan)
+        level, most, count = level + 1, -(-most // fan), count // fan + trees
         runs = nodes.where("left > 1").groupBy("tree", F.floor(F.col("pos") / fan).alias("pos")).agg(
             F.ceil(F.max("left") / fan).alias("left"), (F.max("height") + 1).alias("height"),
-            F.sort_array(F.collect_list(F.struct("pos", "id", "digest", "height"))).alias("kids"))
+            F.sort_array(F.collect_list(F.struct("pos", "id", "digest", "height"))).alias("kids")).coalesce(1 + count // FEW)
         runs = checkpointed(runs.select("tree", "pos", "left", "height", "kids", F.struct("tree", F.lit(level).alias("level"), "pos").alias("id"),
                                         F.aggregate("kids", F.unhex(F.lit("")), lambda all_, kid: F.concat(all_, kid["digest"])).alias("digests")))
         nth, kid = F.col("nth"), F.col("kid")
