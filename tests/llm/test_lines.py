@@ -1,18 +1,18 @@
 import random
 
-from tidemark.llm.lines import LONG_LINE, cut, passages, remove_repeated_lines
+from tidemark.llm.lines import WORDS, chunks, cut, line_hashes, passages, remove_repeated_lines
 
 
 def brute(rows):
-    """Two neighbouring lines, or a long one, go where an earlier place holds them."""
+    """Lines go where an earlier place holds them within a passage of ``WORDS`` words or more."""
     seen, out = set(), {}
     for doc, text in sorted(rows, key=lambda r: r[0]):
         lines, gone = text.split("\n") if text is not None else [], set()
-        for i, line in enumerate(lines):
-            for n in (1, 2):
-                part = tuple(lines[i:i + n])
-                if len(part) == n and all(part) and (n == 2 or len(line.split()) >= LONG_LINE):
-                    gone |= set(range(i, i + n)) if part in seen else set()
+        for i in range(len(lines)):
+            for j in range(i + 1, len(lines) + 1):
+                part = tuple(lines[i:j])
+                if all(part) and sum(len(line.split()) for line in part) >= WORDS:
+                    gone |= set(range(i, j)) if part in seen else set()
                     seen.add(part)
         out[doc] = None if text is None else "\n".join(line for i, line in enumerate(lines) if i not in gone)
     return out
@@ -38,11 +38,13 @@ def test_repeats_keep_their_first_place(spark):
 
 def test_short_passages_go_in_any_context(spark):
     r = random.Random(7)
-    line = lambda: " ".join(str(r.randrange(10**6)) for _ in range(r.choice((3, 12, 30))))
+    line = lambda: " ".join(str(r.randrange(10**6)) for _ in range(r.choice((3, 12, 30, 37))))
     some = lambda: [line() for _ in range(r.randrange(6))]
     texts, want = [], []
     for size in (2, 3, 4, 5, 6) * 8:
         passage = [line() for _ in range(size)]
+        while sum(len(x.split()) for x in passage) < WORDS:
+            passage = [line() for _ in range(size)]
         for copy in range(3):
             before, after = some(), some()
             texts.append("\n".join(before + passage + after))
@@ -53,7 +55,7 @@ def test_short_passages_go_in_any_context(spark):
 
 def test_equal_rows_and_missing_ids(spark):
     rows = [(None, "a\nb"), (None, "a\nb"), (None, "c\nd"), (1, "x\n\na\nb\n\ny"), (1, "w\n\na\nb\n\nz"), (2, "\nc\nd\n\n")]
-    got = remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    got = remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"), words=2).collect()
     assert sorted((g.doc_id or 0, g.text) for g in got) == [(0, "a\nb"), (0, "a\nb"), (0, "c\nd"), (1, "w\n\nz"), (1, "x\n\ny"), (2, "")]
 
 
@@ -61,8 +63,29 @@ def test_texts_without_repeats_stay():
     r = random.Random(1)
     for _ in range(200):
         text = "".join(r.choice("ab \n") for _ in range(r.randrange(60)))
-        assert cut(text, range(len(passages(text)[1]))) == (text, 0)
+        assert cut(text, range(len(passages(text, 3)[2])), 3) == (text, 0)
 
 
 def test_empty_table(spark):
     assert remove_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_short_answers_and_code_stay_whole(spark):
+    # Made-up dialogue and code.
+    texts = ["Did it work?\nYes.\nNo.\nMaybe.", "Yes.\nNo.", "def first(x):\n    y = x + 1\n    print(y)\n    return y", "def second(x, z):\n    y = z\n    print(y)\n    return y"]
+    docs = spark.createDataFrame([(n, t, n, "kept") for n, t in enumerate(texts)], "doc_id long, text string, mark int, row string")
+    got = remove_repeated_lines(docs).orderBy("doc_id").collect()
+    assert [g.text for g in got] == texts and [g.mark for g in got] == [0, 1, 2, 3] and {g.row for g in got} == {"kept"}
+
+
+def test_chunks_end_alike_whatever_stands_before():
+    r = random.Random(8)
+    line = lambda: " ".join(str(r.randrange(10**6)) for _ in range(10))
+    shared = [line() for _ in range(400)]
+
+    def ends(before):
+        lines = before + shared
+        total = [10 * n for n in range(len(lines) + 1)]
+        return {b - len(before) for _, b in chunks(line_hashes(lines, range(len(lines))), total, WORDS)}
+    one, other = ends([line() for _ in range(3)]), ends([line() for _ in range(50)])
+    assert len(one & other) >= 0.9 * len(one) > 20

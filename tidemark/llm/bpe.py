@@ -168,8 +168,8 @@ def _shared_machine(ranks: dict[bytes, int]) -> tuple[Transducer, dict[str, byte
     return held["machine"]
 
 
-def _encoded(batches: Iterator[pa.RecordBatch], ranks: dict[bytes, int], pattern: str) -> Iterator[pa.RecordBatch]:
-    split, (machine, known) = regex.compile(pattern), _shared_machine(ranks)
+def _encoded(batches: Iterator[pa.RecordBatch], ranks: dict[bytes, int], pattern: str, keep: bool = True) -> Iterator[pa.RecordBatch]:
+    split, (machine, known) = regex.compile(pattern), _shared_machine(ranks) if keep else (Transducer(ranks), {})
     for batch in batches:
         for at in range(0, batch.num_rows, ROWS):
             part, out = batch.slice(at, ROWS), []
@@ -223,7 +223,11 @@ def decode_texts(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     return rest.mapInArrow(lambda batches: _decoded(batches, ranks), StructType([*rest.schema.fields, StructField("text", StringType())]))
 
 
-def encode_and_decode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = PATTERN) -> DataFrame:
-    """What ``decode_texts`` gives for the result of ``encode_texts``, in one pass with one Python process per task."""
+def encode_and_decode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = PATTERN, keep: bool = True) -> DataFrame:
+    """What ``decode_texts`` gives for the result of ``encode_texts``, in one pass with one Python process per task.
+
+    With ``keep``, a Python process keeps its compiled tables for the next tasks.  Without, it has their memory back
+    after each, which suits a job that does other things before and after.
+    """
     return docs.select("doc_id", "text").mapInArrow(
-        lambda batches: _decoded(_encoded(batches, ranks, pattern), ranks), ENCODED + ", text string")
+        lambda batches: _decoded(_encoded(batches, ranks, pattern, keep), ranks), ENCODED + ", text string")

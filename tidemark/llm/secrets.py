@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.batches import parts
+
 #: Forms of secrets: values assigned to a telling name, access keys, and long hexadecimal numbers.
 ASSIGNED = re.compile(r"""(?=[past])(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 FORMS = {"assign": ASSIGNED, "access": re.compile(r"AKIA[A-Z0-9]{16,}"), "hex": re.compile(r"[0-9a-f]{24,}")}
@@ -52,7 +54,7 @@ def usual_forms(text: str) -> list[tuple[int, int, str, str]]:
 def labelled_strings(docs: DataFrame) -> DataFrame:
     """``(text, secret)`` from ``text``: the values of secrets of a usual form (1), and each text without them (0)."""
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in parts(batches):
             values, rest = [], []
             for text in batch["text"].to_pylist():
                 at, kept = 0, []
@@ -72,7 +74,7 @@ def fit(samples: DataFrame) -> np.ndarray:
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(2 * SIZE * SIZE, np.int64)
-        for batch in batches:
+        for batch in parts(batches):
             for text, secret in zip(batch["text"].to_pylist(), batch["secret"].to_pylist()):
                 seen[secret * SIZE * SIZE: (secret + 1) * SIZE * SIZE] += np.bincount(pairs(text), minlength=SIZE * SIZE)
         some = np.flatnonzero(seen)
@@ -111,7 +113,7 @@ def find_secrets(docs: DataFrame, model: np.ndarray, sure: float = SURE) -> Data
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
-        for batch in batches:
+        for batch in parts(batches):
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array([spans(t or "") for t in batch["text"].to_pylist()], kind)], ["doc_id", "spans"])
     return docs.select("doc_id", "text").mapInArrow(find, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, spans {SPANS}")
 

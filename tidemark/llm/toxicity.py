@@ -9,11 +9,12 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.batches import parts
+
 SIZES, BINS = (4, 5, 6), 1 << 18
 #: The classifier is fitted on at most so many labelled rows, chosen by a hash of their id.
 FIT_ROWS = 20_000
@@ -41,7 +42,7 @@ def present(text: str | None, chosen: np.ndarray) -> np.ndarray:
 
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     count, every = np.zeros((2, BINS), np.int64), np.ones(BINS, bool)
-    for batch in batches:
+    for batch in parts(batches):
         for toxic, text in zip(batch["toxic"].to_pylist(), batch["text"].to_pylist()):
             count[toxic, present(text, every)] += 1
     bins = np.flatnonzero(count.any(0))
@@ -71,7 +72,7 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS) -> tuple[np.nd
         scale[r.bin], mask[r.bin] = r.ratio, True
 
     def features(batches):
-        for batch in batches:
+        for batch in parts(batches):
             yield pa.RecordBatch.from_arrays([batch["toxic"], pa.array([present(t, mask) for t in batch["text"].to_pylist()], pa.list_(pa.int32()))], ["toxic", "bins"])
     sample = train.mapInArrow(features, "toxic int, bins array<int>").toArrow()
     bins = sample["bins"].combine_chunks()
@@ -102,8 +103,8 @@ def scorer(model: tuple[np.ndarray, float]) -> Callable[[Column], Column]:
     """A function from a text column to its score, from 0 to 1; null and empty texts have no features."""
     weights, bias = model[0].astype(np.float32), model[1]
 
-    def scores(texts: pd.Series) -> pd.Series:
+    def scores(texts: pa.Array) -> pa.Array:
         mask = weights != 0
-        margin = np.array([weights[present(t, mask)].sum(dtype=float) + bias for t in texts], float)
-        return pd.Series(1 / (1 + np.exp(-np.clip(margin, -30, 30))))
-    return F.pandas_udf(scores, "double")
+        margin = np.array([weights[present(t.as_py(), mask)].sum(dtype=float) + bias for t in texts], float)
+        return pa.array(1 / (1 + np.exp(-np.clip(margin, -30, 30))))
+    return F.arrow_udf(scores, "double")
