@@ -28,9 +28,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents without passages that others hold; those of which nothing is left are copies and go."""
-    left = remove_repeated_lines(docs)
-    return left.where("text is null or text <> '' or removed_lines = 0").withColumn(
-        "n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    left = remove_repeated_lines(docs).where("text is null or text <> '' or removed_lines = 0")
+    if "n_chars" in docs.columns:
+        left = left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return left.select(docs.columns)
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -69,7 +70,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Token ids of every document, and the text that they decode to."""
     ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], queries.RANKS))
-    return bpe.encode_and_decode(docs, ranks)
+    return bpe.encode_and_decode(docs, ranks, keep=False)
 
 
 STAGES = [
