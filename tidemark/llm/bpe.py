@@ -22,6 +22,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tidemark.llm.batches import give_back
+
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pieces and states kept per worker process; beyond that, the tables start anew.
 MOST_PIECES, MOST_STATES = 200_000, 250_000
@@ -183,6 +185,9 @@ def _encoded(batches: Iterator[pa.RecordBatch], ranks: dict[bytes, int], pattern
                 out.append(b"".join(map(known.__getitem__, pieces)))
             yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(out, pa.binary()), pa.array([len(i) // 4 for i in out], pa.int64())],
                                              ["doc_id", "ids", "n_tokens"])
+    if not keep:
+        del machine, known
+        give_back()
 
 
 def encode_texts(docs: DataFrame, ranks: dict[bytes, int], pattern: str = PATTERN) -> DataFrame:
