@@ -3,21 +3,27 @@
 from __future__ import annotations
 
 import json
-from functools import partial
+from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tidemark.functions.avro import AvroDecodeError, _named_types, decode_body, encode, frame_header, frame_schema_id
+from tidemark.functions.avro_batch import Reader, readable, shaped
 from tidemark.functions.keys import partition_for
 from tidemark.functions import avro as _avro_module
+from tidemark.functions import avro_batch as _avro_batch_module
 
 # Ship the per-batch decoder to executors by value, so workers need no installed package.
 from pyspark import cloudpickle as _cloudpickle
 import sys as _sys
 _cloudpickle.register_pickle_by_value(_avro_module)
+_cloudpickle.register_pickle_by_value(_avro_batch_module)
 _cloudpickle.register_pickle_by_value(_sys.modules[__name__])
 
 
@@ -60,54 +66,146 @@ def frame_checks(topic: DataFrame, registry: DataFrame) -> DataFrame:
     return j.withColumn("reason", reason).drop("_sid", "_subject", "_subject_of_topic")
 
 
-def _decode_batches(batches, schemas: dict, fields: list, defaults: dict, out_schema: pa.Schema, value_col: str):
-    names_by_id = {}
-    for sid, s in schemas.items():
-        names = {}
-        _named_types(s, names)
-        names_by_id[sid] = names
+@dataclass(frozen=True)
+class FieldPlan:
+    """How one reader field comes about from records of one writer schema."""
+
+    source: str | None = None   # the writer's field of that name
+    default: object = None      # what records without it get
+    problem: str | None = None  # why no record, or no value but null, can have it
+    required: bool = False      # whether null is a misfit
+
+
+def _branches(schema) -> tuple[object, bool]:
+    """(the type beside null, whether null is allowed)."""
+    schema = schema if isinstance(schema, list) else [schema]
+    some = [s for s in schema if s != "null"]
+    plain = some[0] if len(some) == 1 else some
+    return plain["type"] if isinstance(plain, dict) and isinstance(plain["type"], str) and len(plain) == 1 else plain, "null" in schema
+
+
+# Writer types that a reader's type takes in beside its own.
+PROMOTED = {"long": ("int",), "float": ("int", "long"), "double": ("int", "long", "float"), "string": ("bytes",), "bytes": ("string",)}
+
+
+def resolve(writer: dict, reader: dict) -> dict[str, FieldPlan]:
+    """A plan for every field of the reader's record schema: fields match by name, absent ones take the reader's default."""
+    have, plans = {f["name"]: f["type"] for f in writer["fields"]}, {}
+    for field in reader["fields"]:
+        name, (kind, nullable) = field["name"], _branches(field["type"])
+        if name in have:
+            given = _branches(have[name])[0]
+            fits = given == kind or given == [] or (isinstance(kind, str) and given in PROMOTED.get(kind, ()))
+            plans[name] = FieldPlan(name, problem=None if fits else "unfit", required=not nullable)
+        elif "default" in field:
+            plans[name] = FieldPlan(default=field["default"])
+        else:
+            plans[name] = FieldPlan(problem="missing")
+    return plans
+
+
+def _records(values: pa.Array, schema: dict, names: dict) -> tuple[pa.StructArray, np.ndarray]:
+    """(records, which of them can't be read) of framed values that share a writer schema."""
+    if readable(schema, names):
+        reader = Reader(values, 5, names)
+        records = reader.read(schema, np.arange(len(values)))
+        reader.finish()
+        return records, reader.bad
+    out, bad = [], np.zeros(len(values), bool)
+    for n, value in enumerate(values.to_pylist()):
+        try:
+            out.append(decode_body(schema, value[5:], names))
+        except (AvroDecodeError, KeyError, IndexError):
+            out.append(None)
+            bad[n] = True
+    return pa.array(out, None if any(r is not None for r in out) else pa.struct([])), bad
+
+
+def _column(records: pa.StructArray, plan: FieldPlan, kind: pa.DataType) -> tuple[pa.Array, np.ndarray]:
+    """(values of one reader field, where they don't fit)."""
+    have = [f.name for f in records.type]
+    if plan.source is None or plan.source not in have:
+        value = pa.nulls(len(records), kind) if plan.default is None else pa.repeat(pa.scalar(plan.default, kind), len(records))
+        return value, np.full(len(records), plan.problem is not None)
+    given = records.field(have.index(plan.source))
+    null = given.is_null().to_numpy(zero_copy_only=False)
+    if plan.problem:
+        return pa.nulls(len(records), kind), ~null | plan.required
+    return shaped(given, kind), null & plan.required
+
+
+def _decode_batches(batches, schemas: dict, plans: dict, out_schema: pa.Schema):
+    fields = [f for f in out_schema if f.name.startswith("_rec_")]
+    names = {sid: {} for sid in schemas}
+    for sid, schema in schemas.items():
+        _named_types(schema, names[sid])
     for batch in batches:
-        cols = batch.to_pydict()
-        n = batch.num_rows
-        out = {k: list(v) for k, v in cols.items()}
-        out["reason"] = list(cols["reason"])
-        rec_cols = {f"_rec_{f}": [None] * n for f in fields}
-        for i in range(n):
-            if out["reason"][i] is not None:
-                continue
-            sid = cols["schema_id"][i]
-            try:
-                rec = decode_body(schemas[sid], cols[value_col][i][5:], names_by_id[sid])
-            except (AvroDecodeError, KeyError, IndexError):
-                out["reason"][i] = "bad_body"
-                continue
-            for f in fields:
-                if f in rec:
-                    rec_cols[f"_rec_{f}"][i] = rec[f]
-                elif f in defaults:
-                    rec_cols[f"_rec_{f}"][i] = defaults[f]
-        out.update(rec_cols)
-        yield pa.RecordBatch.from_pydict({k: out[k] for k in out_schema.names}, schema=out_schema)
+        reason = np.array(batch["reason"].to_pylist(), object)
+        ids = batch["schema_id"].fill_null(-1).to_numpy(zero_copy_only=False)
+        todo = np.array([r is None for r in reason], bool)
+        order, parts = [np.flatnonzero(~todo)], [[pa.nulls(int((~todo).sum()), f.type)] for f in fields]
+        for sid in np.unique(ids[todo]).tolist():
+            rows = np.flatnonzero(todo & (ids == sid))
+            records, bad = _records(batch["value"].take(pa.array(rows)), schemas[sid], names[sid])
+            unfit = np.full(len(rows), None, object)
+            for part, f in zip(parts, fields):
+                name = f.name.removeprefix("_rec_")
+                value, wrong = _column(records, plans[sid][name], f.type)
+                part.append(value)
+                unfit[wrong & np.array([u is None for u in unfit], bool)] = f"unfit_{name}"
+            reason[rows] = np.where(bad, "bad_body", unfit)
+            order.append(rows)
+        back = pa.array(np.argsort(np.concatenate(order), kind="stable"))
+        good = pa.array([r is None for r in reason])
+        done = {f.name: pc.if_else(good, pa.concat_arrays(part).take(back), pa.scalar(None, f.type)) for f, part in zip(fields, parts)}
+        done["reason"] = pa.array(reason.tolist(), pa.string())
+        yield pa.RecordBatch.from_arrays([done[n] if n in done else batch[n].cast(out_schema.field(n).type) for n in out_schema.names], schema=out_schema)
+
+
+def _decoded(topic: DataFrame, registry: DataFrame, fields: T.StructType, plans: dict, keep: tuple[str, ...] = ()) -> DataFrame:
+    schemas = {sid: r["schema"] for sid, r in load_registry(registry).items()}
+    checked = frame_checks(topic, registry)
+    out = T.StructType([f for f in checked.schema if f.name != "value" or "value" in keep] + [T.StructField(f"_rec_{f.name}", f.dataType) for f in fields])
+    arrow = to_arrow_schema(out)
+    return checked.mapInArrow(lambda batches: _decode_batches(batches, schemas, plans, arrow), out)
 
 
 def decode_topic(topic: DataFrame, registry: DataFrame, fields: T.StructType, defaults: dict | None = None) -> DataFrame:
     """Decode framed values with each record's writer schema, resolved by field name to ``fields``.
 
-    Reader fields the writer lacks take ``defaults`` (else null).  Adds
+    Reader fields the writer lacks take ``defaults`` (else null).  The values make way for
     ``schema_id``, ``version``, ``reason`` (null for a valid record) and one
     ``_rec_<field>`` column per reader field.
-    Decoding runs per Arrow batch on the executors.
+    Whole Arrow batches are decoded field by field on the executors.
     """
-    reg = load_registry(registry)
-    schemas = {sid: r["schema"] for sid, r in reg.items()}
-    checked = frame_checks(topic, registry)
-    out_struct = T.StructType(list(checked.schema.fields)
-                              + [T.StructField(f"_rec_{f.name}", f.dataType) for f in fields.fields])
-    from pyspark.sql.pandas.types import to_arrow_schema
-    arrow_schema = to_arrow_schema(out_struct)
-    fn = partial(_decode_batches, schemas=schemas, fields=[f.name for f in fields.fields],
-                 defaults=defaults or {}, out_schema=arrow_schema, value_col="value")
-    return checked.mapInArrow(fn, out_struct)
+    plans = {}
+    for sid, entry in load_registry(registry).items():
+        have = {f["name"] for f in entry["schema"].get("fields", [])}
+        plans[sid] = {f.name: FieldPlan(f.name) if f.name in have else FieldPlan(default=(defaults or {}).get(f.name)) for f in fields}
+    return _decoded(topic, registry, fields, plans)
+
+
+SPARK_TYPES = {"string": T.StringType(), "bytes": T.BinaryType(), "boolean": T.BooleanType(), "int": T.IntegerType(), "long": T.LongType()}
+
+
+def conform_records(topic: DataFrame, registry: DataFrame, name: str) -> DataFrame:
+    """Records of topic ``name`` rewritten under its subject's latest registered schema.
+
+    Adds ``reason`` to the topic's columns: null, or why a record can't be read, or can't be held by the new schema
+    (``unfit_<field>``).  ``schema_id`` is the new schema's.  Records that are under it already keep their bytes.
+    Fields of strings, bytes, booleans, ints and longs are rewritten, with or without null.
+    """
+    entries = {sid: r for sid, r in load_registry(registry).items() if r["subject"] == f"{name}-value"}
+    if not entries:
+        return frame_checks(topic.where(F.col("topic") == name), registry).select(*topic.columns, "schema_id", "reason")
+    target = max(entries, key=lambda sid: entries[sid]["version"])
+    schema = entries[target]["schema"]
+    fields = T.StructType([T.StructField(f["name"], SPARK_TYPES[_branches(f["type"])[0]]) for f in schema["fields"]])
+    plans = {sid: resolve(r["schema"], schema) for sid, r in entries.items()}
+    done = _decoded(topic.where(F.col("topic") == name), registry, fields, plans, keep=("value",))
+    new = F.concat(frame_header(target), encode(schema, F.struct(*record_columns(fields))))
+    value = F.when((F.col("schema_id") == target) | F.col("reason").isNotNull(), F.col("value")).otherwise(new)
+    return done.select(*[value.alias(c) if c == "value" else c for c in topic.columns], F.lit(target).alias("schema_id"), "reason")
 
 
 def publish(df: DataFrame, key: Column, schema_id: int, schema: dict, value: Column, topic: str,

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from tidemark.functions.avro import encode, frame_header
 from tidemark.functions.keys import partition_for, routing_key
-from tidemark.operators import cdc, envelopes
+from tidemark.operators import cdc, envelopes, ingest
 from tidemark.operators import topics as TP
 from tidemark.schemas import ASSIGNMENT_FIELDS, TIMESTAMP_FIELDS, image_type
 from tidemark.session import checkpointed, run_dir
@@ -233,3 +233,34 @@ def change_topic_roundtrip(spark: SparkSession, root: str) -> DataFrame:
                  F.col("after").isNotNull().alias("has_after"), *flat("before"), *flat("after"))
     return r.select("seq", F.when(F.col("has_after"), F.col("after_id")).otherwise(F.col("before_id")).alias("id"),
                     *[c for c in r.columns if c != "seq"])
+
+
+def _judged_batches(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.judge_requests(read_table(spark, root, "json_batches"), _registry(spark, root), ACCOUNT)
+
+
+def ingest_user_batches(spark: SparkSession, root: str) -> DataFrame:
+    """Typed account rows from produce requests; accounts and rejects are written."""
+    base = run_dir(spark, "ingest_user_batches")
+    _judged_batches(spark, root).write.parquet(base + "/judged")
+    judged = spark.read.parquet(base + "/judged")
+    ingest.rejects(judged).write.parquet(base + "/rejects")
+    ingest.accepted_records(judged).write.parquet(base + "/accounts")
+    return spark.read.parquet(base + "/accounts")
+
+
+def user_batch_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """What became of every produce request and its records."""
+    return ingest.outcomes(_judged_batches(spark, root))
+
+
+def migrate_topics_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every topic under its subject's latest schema; the migrated topics and a quarantine with reasons are written."""
+    topic, registry, base = _topic(spark, root), _registry(spark, root), run_dir(spark, "migrate_topics")
+    for row in topic.select("topic").distinct().collect():
+        done = TP.conform_records(topic, registry, row.topic)
+        done.write.mode("append").parquet(base + "/judged")
+    judged = spark.read.parquet(base + "/judged")
+    judged.where("reason is not null").select("topic", "partition", "offset", "key", "value", "timestamp", "reason").write.parquet(base + "/quarantine")
+    judged.where("reason is null").select("topic", "partition", "offset", "key", "value", "schema_id", "timestamp").write.parquet(base + "/topics")
+    return spark.read.parquet(base + "/topics")
