@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # A JSON string token, optionally followed by the colon that makes it an object key.
 STRING_TOKEN = r'"((?:[^"\\]|\\.)*+)"(\s*:)?'
@@ -35,6 +36,20 @@ def is_json(text: Column) -> Column:
     return field.isNotNull() & element.isNotNull()
 
 
+END = "_end"  # field of the mark that follows a text where it is parsed
+
+
+def json_object(text: Column, fields: T.StructType) -> Column:
+    """A text's fields if it is one whole JSON object, else null.  A field whose value has another type is null.
+
+    The parser ignores what follows the first value.  So the text is parsed as an array's first element, with a mark
+    as the second: further text makes the array invalid, or keeps the mark out of the second place.
+    """
+    marked = T.ArrayType(T.StructType([*fields, T.StructField(END, T.BooleanType())]))
+    both = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{END}":true}}]')), marked)
+    return F.transform(F.array(both), lambda a: F.when((F.size(a) == 2) & a[1][END], a[0]))[0]
+
+
 def append_entry(doc: Column, entry_json: Column) -> Column:
     """Append an element to a JSON array document, wrapping any other document first."""
     empty = doc.rlike(r"^\s*\[\s*\]\s*$")

@@ -1,8 +1,6 @@
 """Streaming jobs over the change log, the purchases topic and metric samples.
 
-Each job reads its table as a file stream with an explicit schema, keeps its
-cross-batch state in Spark's state store (deduplication by log position or
-offset), writes every micro-batch under its batch id and checkpoints.  Called
+Each job reads its table as a file stream with an explicit schema, writes every micro-batch under its batch id and checkpoints.  Called
 again with the same ``folder``, a job goes on where it stopped, and neither loses
 nor repeats output; without one it starts in a new folder.  The returned
 DataFrame reads the written result.
@@ -17,7 +15,7 @@ from tidemark.functions.ordered import running_max_before
 from tidemark.operators import cdc, envelopes, metrics, replay
 from tidemark.operators import topics as TP
 from tidemark.plans.topics import PURCHASE_V1, audit_lines
-from tidemark.schemas import ASSIGNMENT_FIELDS, EVENT_COLUMNS, RAW_CHANGES_SCHEMA, TOPIC_SCHEMA
+from tidemark.schemas import ASSIGNMENT_FIELDS, RAW_CHANGES_SCHEMA, TOPIC_SCHEMA
 from tidemark.session import ensure_utc, run_dir
 from tidemark.sources.tables import read_table, table_path
 from tidemark.streaming.runner import batch_path, run_available
@@ -48,27 +46,56 @@ def _raw_once(spark: SparkSession, root: str) -> DataFrame:
     return _stream(spark, root, "raw_changes", RAW_CHANGES_SCHEMA).dropDuplicates(["seq"])
 
 
+def _raw_stream(spark: SparkSession, root: str) -> DataFrame:
+    return _stream(spark, root, "raw_changes", RAW_CHANGES_SCHEMA)
+
+
 def cdc_stream_decode(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
-    """Stream the change log into a typed change table and a rejects table."""
+    """Stream the change log into a typed change table and a rejects table.
+
+    Each batch adds the first copy of each of its seqs.  The tables take the first of all batches' copies, so neither
+    batch boundaries nor stops matter, and no state has to remember the seqs seen.
+    """
     base = folder or run_dir(spark, "cdc_stream_decode")
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
-        envelopes.decode_envelopes(df).write.mode("overwrite").parquet(batch_path(base + "/events", batch_id))
-        envelopes.split_valid_changes(df).write.mode("overwrite").parquet(batch_path(base + "/rejects", batch_id))
+        envelopes.first_copies(envelopes.classify_changes(df)).write.mode("overwrite").parquet(batch_path(base + "/copies", batch_id))
+
+    run_available(_raw_stream(spark, root), on_batch, base + "/checkpoint")
+    copies = spark.read.parquet(base + "/copies")
+    events, rejects = envelopes.events_and_rejects(envelopes.first_copies(copies.drop("batch")))
+    version = copies.agg(F.max("batch")).first()[0] or 0
+    _publish(rejects, base + "/rejects", version)
+    _publish(events, base + "/events", version)
+    return _published(spark, base + "/events")
 
-    run_available(_raw_once(spark, root), on_batch, base + "/checkpoint")
-    return spark.read.parquet(base + "/events").select(*EVENT_COLUMNS)
+
+COUNTED = "seq long, arrived_at timestamp, copy long, valid boolean, routing_key string, op string"
 
 
 def stream_pool_change_counts(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
-    """Running counts per routing key and op, one counts slice per batch, summed on read."""
+    """Running counts per routing key and op: each batch adds what it changes, and the changes are summed on read.
+
+    A copy that arrived before the one counted so far takes its place.  Earlier copies of a batch's seqs are looked up
+    in its range of the log only, as old seqs come back rarely.
+    """
     base = folder or run_dir(spark, "stream_pool_counts")
 
-    def on_batch(df: DataFrame, batch_id: int) -> None:
-        cdc.pool_change_counts(envelopes.decode_envelopes(df)).write.mode("overwrite") \
-            .parquet(batch_path(base + "/counts", batch_id))
+    def counts(copies: DataFrame, sign: int) -> DataFrame:
+        return copies.where("valid").groupBy("routing_key", "op").agg((sign * F.count("*")).alias("events"))
 
-    run_available(_raw_once(spark, root), on_batch, base + "/checkpoint")
+    def on_batch(df: DataFrame, batch_id: int) -> None:
+        c = envelopes.classify_changes(df)
+        new = envelopes.first_copies(cdc.with_routing_key(c).select("seq", "arrived_at", "copy", envelopes.is_valid(c).alias("valid"), "routing_key", "op"))
+        new.write.mode("overwrite").parquet(batch_path(base + "/copies", batch_id))
+        new = spark.read.schema(COUNTED).parquet(batch_path(base + "/copies", batch_id))
+        low, high = new.agg(F.min("seq"), F.max("seq")).first()
+        old = spark.read.schema(COUNTED + ", batch long").parquet(base + "/copies").where((F.col("batch") < batch_id) & F.col("seq").between(low, high))
+        old = envelopes.first_copies(old.drop("batch").join(new.select("seq"), "seq", "left_semi"))
+        change = counts(old, -1).union(counts(envelopes.first_copies(new.union(old)), 1))
+        change.groupBy("routing_key", "op").agg(F.sum("events").alias("events")).write.mode("overwrite").parquet(batch_path(base + "/counts", batch_id))
+
+    run_available(_raw_stream(spark, root), on_batch, base + "/checkpoint")
     return (spark.read.parquet(base + "/counts").groupBy("routing_key", "op")
             .agg(F.sum("events").cast("long").alias("events")).where(F.col("events") > 0))
 

@@ -50,10 +50,9 @@ def envelope_parse_type() -> T.StructType:
         T.StructField("before", img),
         T.StructField("after", img),
         T.StructField("op", T.StringType()),
-        T.StructField("ts_ms", T.LongType()),
+        T.StructField("ts_ms", T.StringType()),
         T.StructField("source", T.StructType([
             T.StructField("db", T.StringType()), T.StructField("table", T.StringType())])),
-        T.StructField("_corrupt", T.StringType()),
     ])
 
 

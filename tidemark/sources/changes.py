@@ -6,28 +6,35 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from tidemark.functions.jsondoc import json_object
 from tidemark.schemas import CAPTURED_DB, CAPTURED_TABLE, envelope_parse_type
 
 PARSED = "_env"
 
 
 def parse_envelopes(raw: DataFrame, value_col: str = "value") -> DataFrame:
-    """Add ``_env``, the envelope parsed once with an explicit schema.
+    """Add ``_env``, the envelope parsed once with an explicit schema; null if the text is not a JSON object.
 
-    ``_env._corrupt`` is set when the text is not a JSON object; loose image
-    fields stay variants so their JSON type can be inspected.  The parse sits
+    Loose image fields stay variants so their JSON type can be inspected.  The parse sits
     in a one-element generator: predicates on its fields then stay above it
     instead of being pushed below and re-parsing the text once per reference.
     """
-    parsed = F.from_json(F.col(value_col), envelope_parse_type(),
-                         {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"})
-    return raw.select("*", F.explode(F.array(parsed)).alias(PARSED))
+    return raw.select("*", F.explode(F.array(json_object(F.col(value_col), envelope_parse_type()))).alias(PARSED))
 
 
 def is_object(env: Column | None = None) -> Column:
-    env = F.col(PARSED) if env is None else env
-    return env.isNotNull() & env["_corrupt"].isNull()
+    return (F.col(PARSED) if env is None else env).isNotNull()
+
+
+def has_image(env: Column, image: str, value: Column) -> Column:
+    """Whether the envelope has a ``before`` or ``after`` that isn't null.
+
+    One that is no object, such as a list, was parsed as null; the text is searched only if it may hold such a one.
+    """
+    odd = value.rlike(rf'"{image}"\s*:\s*[^\s{{n]')
+    return env[image].isNotNull() | F.coalesce(F.when(env.isNotNull() & odd, F.get_json_object(value, f"$.{image}").isNotNull()), F.lit(False))
 
 
 def is_captured(env: Column | None = None, db: str = CAPTURED_DB, table: str = CAPTURED_TABLE) -> Column:
@@ -50,11 +57,10 @@ def filter_captured(raw: DataFrame, databases: Sequence[str], tables: Sequence[s
     Rows that do not parse as a JSON object are dropped; kept rows are returned
     unchanged, repeats included.
     """
-    env = F.from_json("value", "struct<source:struct<db:string,table:string>,_corrupt:string>",
-                      {"columnNameOfCorruptRecord": "_corrupt"})
+    env = json_object(F.col("value"), T.StructType([envelope_parse_type()["source"]]))
     src = env["source"]
     qualified = F.concat_ws(".", src["db"], src["table"])
-    keep = (env.isNotNull() & env["_corrupt"].isNull()
+    keep = (env.isNotNull()
             & _any_full_match(src["db"], databases) & src["db"].isNotNull() & src["table"].isNotNull()
             & _any_full_match(qualified, tables))
     return raw.where(keep)
