@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.session import checkpointed
+
 BUCKET = "_range"
 WIDTH = 1 << 16
 
@@ -43,3 +45,17 @@ def running_max_before(df: DataFrame, order_col: str, value_col: str, groups: Se
     local = F.max(value_col).over(earlier(Window.partitionBy(*key).orderBy(order_col)))
     return (b.withColumn("_local", local).join(maxima, key)
             .withColumn(name, F.greatest("_prior", "_local")).drop("_local", "_prior", BUCKET))
+
+
+def numbered(df: DataFrame, group: str, order: Sequence[str], name: str) -> DataFrame:
+    """0-based, gap-free number of each row of a ``group``, for orders with any ties and gaps.
+
+    Rows are sorted over the whole cluster; only one count per group and sorted part goes through a window.
+    """
+    key = [group, *order]
+    rows = checkpointed(df.repartitionByRange(*key).sortWithinPartitions(*key).withColumn("_at", F.monotonically_increasing_id()))
+    rows = rows.withColumn("_part", F.shiftright("_at", 33))
+    before = F.sum("_n").over(Window.partitionBy(group).orderBy("_part")) - F.col("_n")
+    starts = rows.groupBy(group, "_part").agg(F.min("_at").alias("_first"), F.count("*").alias("_n")).select(
+        group, "_part", (before - F.col("_first")).alias("_shift"))
+    return rows.join(starts, [group, "_part"]).withColumn(name, F.col("_at") + F.col("_shift")).drop("_at", "_part", "_shift")

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions.avro import encode, frame_header
 from tidemark.functions.keys import partition_for, routing_key
+from tidemark.functions.ordered import numbered
 from tidemark.operators import cdc, envelopes, ingest
 from tidemark.operators import topics as TP
 from tidemark.schemas import ASSIGNMENT_FIELDS, TIMESTAMP_FIELDS, image_type
-from tidemark.session import checkpointed, run_dir
+from tidemark.session import run_dir
 from tidemark.sources.tables import read_table
+from tidemark.streaming.runner import read_batches
 
 PURCHASE_V2 = T.StructType([T.StructField("user", T.StringType()), T.StructField("item", T.StringType()),
                             T.StructField("timestamp", T.LongType()), T.StructField("quantity", T.IntegerType())])
@@ -161,18 +165,14 @@ def _encoded_stage(df: DataFrame, name: str, value: F.Column) -> DataFrame:
     return df.select("*", F.explode(F.array(value)).alias(name))
 
 
-def change_topic(spark: SparkSession, root: str, partitions: int = 3) -> tuple[DataFrame, DataFrame]:
-    """(topic rows, rejects) for snapshot then changes, keyed and routed by pool.
+def encode_changes(events: DataFrame, registry: DataFrame, partitions: int = 3) -> DataFrame:
+    """Events as rows of the change topic, keyed and routed by pool.
 
     The envelope is encoded field group by field group (before image, after
     image, tail) so each generated method stays small.
     """
-    raw = read_table(spark, root, "raw_changes")
-    reg = TP.load_registry(_registry(spark, root))
-    schema = reg[CHANGE_SCHEMA_ID]["schema"]
+    schema = TP.load_registry(registry)[CHANGE_SCHEMA_ID]["schema"]
     fields = {f["name"]: f["type"] for f in schema["fields"]}
-    events = cdc.snapshot_then_changes(read_table(spark, root, "assignments_snapshot"),
-                                       envelopes.decode_envelopes(raw))
     env = _envelope_value(events)
     names: dict = {}
     from tidemark.functions.avro import _named_types
@@ -183,32 +183,75 @@ def change_topic(spark: SparkSession, root: str, partitions: int = 3) -> tuple[D
     staged = _encoded_stage(staged, "_et", F.concat(encode(fields["op"], F.col("_env.op"), names),
                                                     encode(fields["ts_ms"], F.col("_env.ts_ms"), names)))
     rk = routing_key(F.col("after_poolKey"), F.col("before_poolKey"))
-    out = staged.select(
+    return staged.select(
         "seq", F.col("id").alias("row_id"), "op", F.lit(CHANGE_TOPIC).alias("topic"),
         partition_for(rk, partitions).alias("partition"), rk.alias("routing_key"),
         F.encode(F.coalesce("after_poolKey", "before_poolKey"), "UTF-8").alias("key"),
         F.concat(frame_header(CHANGE_SCHEMA_ID), "_eb", "_ea", "_et").alias("value"))
-    return out, envelopes.split_valid_changes(raw)
 
 
-def cdc_publish_changes(spark: SparkSession, root: str, partitions: int = 3) -> DataFrame:
-    """Snapshot then changes, published keyed by pool; topic, rejects and progress are written."""
-    out, rejects = change_topic(spark, root, partitions)
-    base = run_dir(spark, "cdc_publish")
-    rejects.write.mode("overwrite").parquet(base + "/rejects")
-    cdc.progress_milestones(envelopes.decode_envelopes(read_table(spark, root, "raw_changes"), True, ["op"])) \
-        .write.mode("overwrite").parquet(base + "/progress")
-    # A partition's files follow each other in log order, and so do the rows in each; encoded once, for the ranges too.
-    order = ["partition", "seq", "row_id"]
-    checkpointed(out).repartitionByRange(*order).sortWithinPartitions(*order) \
-        .write.mode("overwrite").partitionBy("partition").parquet(base + "/topic")
-    return spark.read.parquet(base + "/topic").select("seq", "row_id", "op", "topic", "partition", "routing_key", "key", "value")
+LEDGER = "step int, path string, partition int, next_offset long, events long"
+EVENTS_PER_STEP = 20_000_000
+TOPIC_COLUMNS = ("seq", "row_id", "op", "topic", "partition", "routing_key", "key", "value")
+
+
+def published_changes(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The change topic in ``folder``, with offsets: the files that its ledger names, or None before the first step."""
+    paths = {r.path for r in read_batches(spark, folder + "/ledger/*", LEDGER).select("path").distinct().collect()}
+    return spark.read.parquet(*sorted(paths)) if paths else None
+
+
+def cdc_publish_changes(spark: SparkSession, root: str, partitions: int = 3, folder: str | None = None,
+                        every: int = 10_000, events_per_step: int = EVENTS_PER_STEP) -> DataFrame:
+    """Publish the snapshot, then all valid changes after it, keyed by pool; go on where ``folder`` stopped.
+
+    The log is decoded once.  Its events are published in steps, in log order.  A step first writes its rows, then an entry in the
+    ledger with each partition's next offset and the number of events so far.  Only files that the ledger names
+    count, so a step that was cut short leaves nothing behind and is published anew.  Changes that arrive after later ones were published follow
+    those.  Every run keeps its rejects, and each step a progress mark at every ``every``-th published event.
+    """
+    base, run = folder or run_dir(spark, "cdc_publish"), f"run-{uuid.uuid4().hex[:12]}"
+    envelopes.first_copies(envelopes.classify_changes(read_table(spark, root, "raw_changes"))).write.parquet(f"{base}/{run}/decoded")
+    changes, rejects = envelopes.events_and_rejects(spark.read.parquet(f"{base}/{run}/decoded"))
+    rejects.write.parquet(f"{base}/{run}/rejects")
+    events = cdc.snapshot_then_changes(read_table(spark, root, "assignments_snapshot"), changes)
+    before = published_changes(spark, base)
+    if before is not None:
+        done = before.select(F.col("seq").alias("_seq"), F.col("row_id").alias("_id"))
+        events = events.join(done, (F.col("seq") == F.col("_seq")) & F.col("id").eqNullSafe(F.col("_id")), "left_anti")
+    low, high, count = events.agg(F.min("seq"), F.max("seq"), F.count("*")).first()
+    width = max(1, -(-(high - low + 1) // -(-count // events_per_step))) if count else 1
+    for start in range(low, high + 1, width) if count else ():
+        _publish_step(events.where(F.col("seq").between(start, start + width - 1)), read_table(spark, root, "registry_schemas"), base, run, partitions, every)
+    topic = published_changes(spark, base)
+    return (encode_changes(events, read_table(spark, root, "registry_schemas")) if topic is None else topic).select(*TOPIC_COLUMNS)
+
+
+def _publish_step(events: DataFrame, registry: DataFrame, base: str, run: str, partitions: int, every: int) -> None:
+    spark = events.sparkSession
+    ledger = read_batches(spark, base + "/ledger/*", LEDGER).collect()
+    step, total = max((r.step for r in ledger), default=0) + 1, max((r.events for r in ledger), default=0)
+    offsets = {p: 0 for p in range(partitions)}
+    for r in sorted(ledger, key=lambda r: r.step):
+        offsets[r.partition] = r.next_offset
+    path = f"{base}/{run}/topic-{step}"
+    first = F.element_at(F.create_map(*[F.lit(x) for item in offsets.items() for x in item]), F.col("partition"))
+    rows = numbered(encode_changes(events, registry, partitions), "partition", ["seq", "row_id"], "offset")
+    rows.withColumn("offset", (F.col("offset") + first).cast("long")).sortWithinPartitions("partition", "offset").write.parquet(path)
+    written = spark.read.parquet(path)
+    marks = numbered(written.select("topic", "seq", "row_id"), "topic", ["seq", "row_id"], "events").withColumn("events", F.col("events") + 1 + total)
+    marks.where(F.col("events") % every == 0).select("events", "seq").write.parquet(f"{base}/{run}/progress-{step}")
+    counts = {r.partition: r["count"] for r in written.groupBy("partition").count().collect()}
+    entry = [(step, path, p, offsets[p] + counts.get(p, 0), total + sum(counts.values())) for p in offsets]
+    spark.createDataFrame(entry, LEDGER).coalesce(1).write.parquet(f"{base}/ledger/{step:09d}")
 
 
 def change_topic_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     """Decode the published change topic back into flattened events."""
-    out, _ = change_topic(spark, root)
     reg = read_table(spark, root, "registry_schemas")
+    events = cdc.snapshot_then_changes(read_table(spark, root, "assignments_snapshot"),
+                                       envelopes.decode_envelopes(read_table(spark, root, "raw_changes")))
+    out = encode_changes(events, reg)
     img = image_type()
     env_fields = T.StructType([
         T.StructField("before", T.StructType([T.StructField(f.name, T.LongType() if f.name in TIMESTAMP_FIELDS else f.dataType)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -32,7 +33,10 @@ def batch_path(base: str, batch_id: int) -> str:
 
 
 def read_batches(spark: SparkSession, base: str, schema) -> DataFrame:
+    """What was written under ``base``; an empty table before the first write."""
     try:
         return spark.read.schema(schema).parquet(base)
-    except Exception:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
