@@ -43,3 +43,10 @@ def test_digests_can_be_deleted(spark):
 
 def test_empty_table(spark):
     assert exact_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_deleting_absent_digests_leaves_nothing(spark):
+    frame = lambda rows: spark.createDataFrame([(bytearray([d]) * 32, n) for d, n in rows], "digest binary, n long")
+    once = update_digests(frame([(1, 1)]), frame([(1, -1), (1, -1), (2, -1)]))
+    assert once.count() == 0
+    assert [r.n for r in update_digests(once, frame([(1, 1)])).collect()] == [1]

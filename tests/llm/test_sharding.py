@@ -34,5 +34,14 @@ def test_weights_decide_sizes_and_confine_moves(spark):
     assert not any(r.shard in (2, 4) and r.then in (0, 1) for r in rows)
 
 
+def test_every_added_shard_takes_documents_only_into_itself(spark):
+    rows = spark.range(5000).toDF("doc_id")
+    for shards in range(23, 28):
+        rows = place(rows, even_tree(shards), f"of{shards}")
+    for r in rows.collect():
+        assert all(r[f"of{n + 1}"] in (r[f"of{n}"], n) for n in range(24, 27))
+    assert place(rows, with_shard(even_tree(24), 24)).where("shard <> of25").count() == 0
+
+
 def test_empty_table(spark):
     assert shard_documents(spark.createDataFrame([], "doc_id long, text string"), with_shard(even_tree(3), 3)).count() == 0

@@ -28,3 +28,12 @@ def test_given_rules_and_mined_rules(spark):
 def test_empty_and_unjudged_tables(spark):
     assert judge_urls(spark.createDataFrame([], "page_id long, url string"), RULES).count() == 0
     assert judge_urls(spark.createDataFrame([(1, "http://a.b/c")], "page_id long, url string"), RULES).first().verdict == "allow"
+
+
+def test_long_shared_paths_are_mined_quickly(spark):
+    # Made-up addresses: a third of the judged ones share thirty words.
+    words = "-".join("".join(chr(97 + int(d)) for d in f"{n:03d}") for n in range(30))
+    known = [f"http://s{i}.com/de/{words}" for i in range(30)] + [f"http://s{i}.org/x" for i in range(60)]
+    pages = spark.createDataFrame(list(enumerate([*known, f"http://new.net/{words}", "http://new.net/aab"])), "page_id long, url string")
+    got = {r.page_id: r.verdict for r in judge_urls(pages, RULES).collect()}
+    assert got[90] == got[91] == "block" and len(got) == 92

@@ -125,7 +125,7 @@ def _live(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for digest, n in zip(*(c.to_pylist() for c in batch.columns)):
             left = (index.get(digest) or 0) + n
             index.put(digest, left) if left else index.delete(digest)
-    entries = list(index.items())
+    entries = [(digest, n) for digest, n in index.items() if n > 0]
     yield pa.RecordBatch.from_arrays([pa.array([d for d, _ in entries], pa.binary()), pa.array([n for _, n in entries], pa.int64())], ["digest", "n"])
 
 
@@ -133,6 +133,7 @@ def update_digests(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """Apply insertions (``n`` above 0) and deletions (below 0) to the stored digests, both ``(digest, n)``.
 
     The order of changes does not matter; a digest whose rows are all deleted is gone.
+    Deleting more rows than there are, or a digest that isn't stored, leaves nothing behind.
     """
     rows = stored.select("digest", "n").union(changes.groupBy("digest").agg(F.sum("n").alias("n")))
     return rows.repartition("digest").mapInArrow(_live, "digest binary, n long")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from secrets import token_hex
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,8 +80,11 @@ def exact_duplicate_texts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pseudonymous_texts(spark: SparkSession, root: str) -> DataFrame:
-    """Replace personal values in every text.  Set the secret ``spark.tidemark.pseudonym.key`` in production."""
-    key = spark.conf.get("spark.tidemark.pseudonym.key", "tidemark")
+    """Replace personal values in every text.
+
+    The secret ``spark.tidemark.pseudonym.key`` links equal values over several runs.  Without one, each run draws its own key.
+    """
+    key = spark.conf.get("spark.tidemark.pseudonym.key", None) or token_hex(32)
     return pseudonyms.pseudonymize(_read(spark, root, "documents"), key)
 
 

@@ -15,12 +15,18 @@ Tree = dict[str, dict[str, dict[int, float]]]
 ROWS_PER_RUN = 5_000  # documents of one shard that are numbered together
 
 
-def even_tree(shards: int, racks: int = 2, per_rack: int = 4) -> Tree:
-    """Shards 0 to ``shards - 1`` of equal weight, filling racks and regions in order."""
+def even_tree(shards: int, racks: int = 2, per_rack: int = 4, planned: int = 24) -> Tree:
+    """Shards 0 to ``shards - 1`` of equal weight; the ``planned`` ones fill racks and regions in order.
+
+    Every further shard is a branch of its own, so the number of shards alone tells where a document belongs, and
+    one more shard takes documents only into itself.  Keep ``planned`` as it was when the first document was placed.
+    """
     tree: Tree = {}
-    for s in range(shards):
+    for s in range(min(shards, planned)):
         rack = s // per_rack
         tree.setdefault(f"region{rack // racks}", {}).setdefault(f"rack{rack}", {})[s] = 1.0
+    for s in range(planned, shards):
+        tree = with_shard(tree, s)
     return tree
 
 

@@ -6,6 +6,7 @@ confidence become rules, which an inverted index of their rarest tokens matches
 
 from __future__ import annotations
 
+import json
 import string
 from collections.abc import Mapping
 
@@ -38,9 +39,21 @@ def tokens(host: Column, path: Column) -> Column:
         F.transform(F.filter(F.split(F.lower(path), r"[^\p{L}]+"), lambda x: x != ""), lambda x: F.concat(F.lit("path:"), x))))
 
 
+def always_together(judged: DataFrame, support: float = SUPPORT) -> dict[str, str]:
+    """Tokens that never occur without each other in the rows -> the first of them, for tokens with enough ``support``.
+
+    Mining lists every subset of such tokens, each with the same support and confidence, so one may stand for all.
+    As every token here covers ``support`` of the rows, there are at most as many as a row has tokens, divided by it.
+    """
+    whole = lambda *c: F.sum(F.xxhash64("tokens", *c).cast("decimal(38,0)"))
+    seen = judged.select("tokens", F.explode("tokens").alias("token")).groupBy("token").agg(
+        F.count("*").alias("n"), whole().alias("rows"), whole(F.lit(1)).alias("again")).where(F.col("n") >= support * judged.count())
+    groups = seen.groupBy("n", "rows", "again").agg(F.array_sort(F.collect_list("token")).alias("tokens")).where("size(tokens) > 1")
+    return {token: r.tokens[0] for r in groups.collect() for token in r.tokens[1:]}
+
+
 def mined_rules(judged: DataFrame, support: float = SUPPORT, confidence: float = CONFIDENCE) -> DataFrame:
-    """``(tokens, verdict)`` rows -> ``(antecedent, verdict, confidence, support)``; at most a bounded number,
-    since every rule covers ``support`` of the rows."""
+    """``(tokens, verdict)`` rows -> ``(antecedent, verdict, confidence, support)``."""
     items = judged.select(F.concat("tokens", F.array(F.concat(F.lit("verdict:"), "verdict"))).alias("items"))
     found = FPGrowth(minSupport=support, minConfidence=confidence).fit(items).associationRules
     return found.where(F.col("consequent")[0].startswith("verdict:")).select(
@@ -59,9 +72,12 @@ def judge_urls(pages: DataFrame, rules: Mapping[str, str], default: str = "allow
     read = read.withColumn("rule", given_rule(F.col("host"), F.col("path"), rules))
     read = read.withColumn("given", F.coalesce(*[F.when(F.col("rule") == r, F.lit(v)) for r, v in rules.items()]) if rules else F.lit(None).cast("string"))
     known = read.where("given is not null").select(tokens(F.col("host"), F.col("path")).alias("tokens"), F.col("given").alias("verdict"))
-    mined = mined_rules(known, support, confidence)
+    same = F.from_json(F.lit(json.dumps(always_together(known, support))), "map<string,string>")
+    merged = F.array_distinct(F.transform("tokens", lambda t: F.coalesce(same[t], t)))
+    mined = mined_rules(known.withColumn("tokens", merged), support, confidence)
 
-    urls = read.where("given is null").select("host", "path").distinct().withColumn("tokens", tokens(F.col("host"), F.col("path")))
+    urls = (read.where("given is null").select("host", "path").distinct()
+            .withColumn("tokens", tokens(F.col("host"), F.col("path"))).withColumn("tokens", merged))
     # The index holds each rule once, under its rarest token.
     spread = mined.select(F.explode("antecedent").alias("token"), "*")
     common = spread.groupBy("token").agg(F.max("support").alias("seen"))
