@@ -20,6 +20,7 @@ def parts(batches: Iterator[pa.RecordBatch], rows: int = ROWS) -> Iterator[pa.Re
 
 def give_back() -> None:
     """Return freed memory to the system, where the C library can.  Spark keeps Python processes, which would hold on to it."""
+    pa.default_memory_pool().release_unused()
     trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
     if trim:
         trim(0)

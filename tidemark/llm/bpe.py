@@ -171,7 +171,7 @@ def _shared_machine(ranks: dict[bytes, int]) -> tuple[Transducer, dict[str, byte
 
 
 def _encoded(batches: Iterator[pa.RecordBatch], ranks: dict[bytes, int], pattern: str, keep: bool = True) -> Iterator[pa.RecordBatch]:
-    split, (machine, known) = regex.compile(pattern), _shared_machine(ranks) if keep else (Transducer(ranks), {})
+    split, (machine, known) = regex.compile(pattern), _shared_machine(ranks)
     for batch in batches:
         for at in range(0, batch.num_rows, ROWS):
             part, out = batch.slice(at, ROWS), []
@@ -186,7 +186,8 @@ def _encoded(batches: Iterator[pa.RecordBatch], ranks: dict[bytes, int], pattern
             yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(out, pa.binary()), pa.array([len(i) // 4 for i in out], pa.int64())],
                                              ["doc_id", "ids", "n_tokens"])
     if not keep:
-        del machine, known
+        machine.clear()
+        known.clear()
         give_back()
 
 
@@ -231,8 +232,8 @@ def decode_texts(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 def encode_and_decode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = PATTERN, keep: bool = True) -> DataFrame:
     """What ``decode_texts`` gives for the result of ``encode_texts``, in one pass with one Python process per task.
 
-    With ``keep``, a Python process keeps its compiled tables for the next tasks.  Without, it has their memory back
-    after each, which suits a job that does other things before and after.
+    With ``keep``, a Python process keeps the states and pieces it has compiled for the next tasks.  Without, it gives their
+    memory back after each, which suits a job that does other things before and after.
     """
     return docs.select("doc_id", "text").mapInArrow(
         lambda batches: _decoded(_encoded(batches, ranks, pattern, keep), ranks), ENCODED + ", text string")

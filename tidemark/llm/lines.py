@@ -12,7 +12,6 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from hashlib import blake2b
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -138,9 +137,9 @@ def remove_repeated_lines(docs: DataFrame, words: int = WORDS) -> DataFrame:
     shared = seen.mapInArrow(lambda batches: _shared(batches, words), "doc_id long, mark long, no int, passage string")
     firsts = shared.groupBy(F.xxhash64("passage").alias("hash"), "passage").agg(first)
 
-    def left(texts: pd.Series, kept: pd.Series) -> pd.DataFrame:
-        rows = [(None, 0) if text is None else cut(text, numbers, words) for text, numbers in zip(texts, kept)]
-        return pd.DataFrame(rows, columns=["text", "removed_lines"])
+    def left(texts: pa.Array, kept: pa.Array) -> pa.Array:
+        done = [(None, 0) if text.as_py() is None else cut(text.as_py(), numbers.as_py(), words) for text, numbers in zip(texts, kept)]
+        return pa.StructArray.from_arrays([pa.array([t for t, _ in done], pa.string()), pa.array([n for _, n in done], pa.int32())], ["text", "removed_lines"])
     kept = F.concat(*[F.coalesce(c, F.array().cast("array<int>")) for c in ("single", "first")])
-    done = with_numbers(seen, firsts, "first").withColumn("left", F.pandas_udf(left, "text string, removed_lines int")("text", kept))
+    done = with_numbers(seen, firsts, "first").withColumn("left", F.arrow_udf(left, "text string, removed_lines int")("text", kept))
     return done.select(*[F.col("left.text") if c == "text" else F.col("row")[c].alias(c) for c in columns], "left.removed_lines")
