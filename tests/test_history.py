@@ -70,8 +70,11 @@ def test_streams_go_on_where_they_stopped(spark, root):
             got = stream(spark, root, f"{root}/jobs/{name}")
             want = batch(spark, root).select(got.columns)
             assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
-    assert {r.id: r.poolKey for r in got.sparkSession.read.parquet(f"{root}/jobs/table/state/v=000000000003").where("not deleted").collect()} == {
+    assert {r.id: r.poolKey for r in streams.maintained_assignments(spark, f"{root}/jobs/table").collect()} == {
         "a": "r", "c": "p", "new": "p"}
+    # Each version holds only the buckets that its batch changed.
+    state = spark.read.parquet(f"{root}/jobs/table/state/rows").groupBy("v").agg(F.array_sort(F.collect_set("id")).alias("ids"))
+    assert {r.v: r.ids for r in state.collect()} == {0: ["a", "b", "c"], 1: ["a", "b"], 2: ["a", "brief", "new"], 3: ["c"]}
 
 
 def test_late_samples_are_dropped_within_and_across_batches(spark, tmp_path):

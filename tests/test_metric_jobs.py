@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidemark.operators.metrics import RULES
-from tidemark.plans import metrics
+from tidemark.plans import metrics, streams
 
 TICK = dt.datetime(2026, 3, 4, 0, 10)
 SCHEMA = "seq long, metric string, labels map<string,string>, resource map<string,string>, ts timestamp, value double"
@@ -70,3 +70,46 @@ def test_late_samples_labels_and_series(spark, tmp_path):
     # The sample of minute 55 counts until the next one; of the two of minute 61, the first counts.
     got = {int((r.eval_ts - TICK).total_seconds() // 60): r.value for r in metrics.sample_instants(spark, root).collect()}
     assert got == {m: 3.0 for m in range(55, 60)} | {60: 1.0} | {m: 4.0 for m in range(61, 66)}
+
+
+def test_replication_incidents(spark, tmp_path):
+    lacking, few = "kafka_server_partition_under_replicated", "kafka_server_partition_under_min_isr"
+    # Samples count for five ticks.  Broker 0 reports from minute 0 to 2, broker 1 at 1; the next reports follow after a gap.
+    reports = [(lacking, "0", 0, 1.0), (lacking, "0", 3, 0.0), (lacking, "1", 1, 2.0), (lacking, "1", 2, nan), (lacking, "0", 20, 1.0), (lacking, "0", 21, nan),
+               (few, "0", 0, 1.0), (few, "0", 1, 0.0), ("kafka_server_log_size", "0", 0, 1.0)]
+    rows = [(metric, {"topic": "t", "partition": "0"}, {"kafka.cluster.id": "c", "kafka.broker.id": broker}, TICK + dt.timedelta(minutes=m), v)
+            for metric, broker, m, v in sorted(reports, key=lambda r: r[2])]
+    root = write(spark, tmp_path, [(seq, *r) for seq, r in enumerate(rows + rows)])
+    got = {(r.metric, (r.start_ts - TICK).seconds // 60, (r.end_ts - TICK).seconds // 60, r.ticks, *r.brokers)
+           for r in metrics.replication_incidents(spark, root).collect()}
+    assert got == {(lacking, 0, 2, 3, "0", "1"), (lacking, 20, 20, 1, "0"), (few, 0, 0, 1, "0")}
+
+
+def test_storage_forecast(spark, tmp_path):
+    # Log sizes by broker, topic and minute: broker 0 grows by 2 and falls by 1 a minute, broker 1 has one sample, broker 2 fell silent.
+    sizes = [("0", "t", 0, 10.0), ("0", "t", 1, 12.0), ("0", "t", 2, 14.0), ("0", "u", 1, 9.0), ("0", "u", 2, 8.0), ("0", "u", 6, nan), ("1", "t", 4, 5.0),
+             ("0", META, 4, 99.0), ("2", "t", -1, 7.0)]
+    rows = [("kafka_server_log_size", {"topic": topic}, {"kafka.cluster.id": "c", "kafka.broker.id": broker}, TICK + dt.timedelta(minutes=m), v)
+            for broker, topic, m, v in sizes]
+    root = write(spark, tmp_path, [(seq, *r) for seq, r in enumerate(rows + rows)])
+    got = {r.kafka_broker_id: (r.end_ts, r.size, round(r.forecast, 3)) for r in metrics.storage_forecast(spark, root, 600).collect()}
+    end = TICK + dt.timedelta(minutes=4)
+    assert got == {"0": (end, 22.0, 14.0 + 2 * 12 + 8.0 - 12), "1": (end, 5.0, 5.0)}
+
+
+def test_rollup_stream_equals_the_job(spark, tmp_path):
+    """Stops, late and resent samples and a value that falls to 0 leave what one evaluation of all samples gives."""
+    name, seq = "kafka_server_partition_replicas_count", 0
+    # Minutes and values by file: 57 comes late twice (once too late), 61 is resent, 62 turns to 0, broker 1 was silent since 40.
+    for part in ([("0", 55, 3.0), ("1", 40, 1.0), ("0", 61, 2.0)], [("0", 57, 5.0), ("0", 61, 9.0), ("0", 62, 0.0), ("1", 45, 4.0)],
+                 [("0", 90, 1.0), ("0", 57.5, 7.0), ("1", 70, 2.0)]):
+        rows = []
+        for broker, minute, value in part:
+            seq += 1
+            rows.append((seq, name, {"topic": "t"}, {"kafka.cluster.id": "c", "kafka.broker.id": broker}, TICK + dt.timedelta(minutes=minute), value))
+        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.mode("append").parquet(f"{tmp_path}/metric_samples.parquet")
+        got = streams.metric_rollup_stream(spark, str(tmp_path), f"{tmp_path}/job")
+        want = metrics.metric_rollup_job(spark, str(tmp_path))
+        assert want.count() and sorted(map(str, got.collect())) == sorted(map(str, want.select(got.columns).collect()))
+    ticks = [r.n for r in spark.read.parquet(f"{tmp_path}/job/ticks").groupBy("batch").agg(F.count("*").alias("n")).orderBy("batch").collect()]
+    assert ticks == [15, 15, 10]

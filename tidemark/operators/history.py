@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.ordered import WIDTH
+from tidemark.operators.replay import HOLDER, feature_entries, holder_keys
 from tidemark.schemas import ASSIGNMENT_FIELDS
 
 
@@ -100,16 +104,58 @@ def change_lag_quantiles(events_with_arrival: DataFrame, accuracy: int = 10000)
                     F.col("_q")[2].alias("p99_ms")))
 
 
-def versions(events: DataFrame) -> DataFrame:
+def versions(events: DataFrame, fields: Sequence[str] = ASSIGNMENT_FIELDS) -> DataFrame:
     """Every state of each row, with the log positions between which it held; takes snapshot and change events.
 
-    A delete ends a version and opens none.  ``valid_to`` is null while the version holds.
+    Only the named ``fields`` are kept.  A delete ends a version and opens none.  ``valid_to`` is null while the version holds.
     """
     order = Window.partitionBy("id").orderBy("seq")
     known = events.where(F.col("id").isNotNull()).withColumn("valid_to", F.lead("seq").over(order))
     return known.where((F.col("op") != "d") & F.col("has_after")).select(
         "id", F.col("seq").alias("valid_from"), "valid_to", "op",
-        *[F.col(f"after_{f}").alias(f) for f in ASSIGNMENT_FIELDS if f != "id"])
+        *[F.col(f"after_{f}").alias(f) for f in fields if f != "id"])
+
+
+def _starts_and_ends(held: DataFrame) -> DataFrame:
+    """Two rows per version: +1 where it begins and -1 where it ends, if it does."""
+    at = lambda seq, step: F.struct(F.col(seq).alias("seq"), F.lit(step).alias("step"))
+    both = F.explode(F.array(at("valid_from", 1), at("valid_to", -1))).alias("_at")
+    return held.select("*", both).select("*", "_at.seq", "_at.step").where("seq is not null").drop("_at", "valid_from", "valid_to")
+
+
+def pool_peaks(held: DataFrame, width: int = WIDTH) -> DataFrame:
+    """The most enabled assignments each pool held at one log position, the first such position, and how many it holds now.
+
+    A pool's count is summed within ranges of the log.  Each range then gives its own peak and sum, so
+    that only one row per range is scanned over a whole pool.
+    """
+    steps = (_starts_and_ends(held.where("enabled").select("poolKey", "valid_from", "valid_to"))
+             .groupBy("poolKey", "seq").agg(F.sum("step").alias("step")).withColumn("_range", F.floor(F.col("seq") / width)))
+    count = F.sum("step").over(Window.partitionBy("poolKey", "_range").orderBy("seq"))
+    first_peak = lambda count: F.max(F.struct(count.alias("count"), (-F.col("seq")).alias("seq")))
+    ranges = (steps.withColumn("_count", count).groupBy("poolKey", "_range")
+              .agg(first_peak(F.col("_count")).alias("_top"), F.sum("step").alias("_sum")))
+    before = F.sum("_sum").over(Window.partitionBy("poolKey").orderBy("_range")) - F.col("_sum")
+    tops = ranges.select("poolKey", "_sum", (before + F.col("_top.count")).alias("_count"), F.col("_top.seq").alias("_back"))
+    return (tops.groupBy("poolKey").agg(F.max(F.struct("_count", "_back")).alias("_top"), F.sum("_sum").alias("current"))
+            .select("poolKey", F.col("_top._count").alias("peak"), (-F.col("_top._back")).alias("peak_seq"), "current"))
+
+
+def access_periods(held: DataFrame) -> DataFrame:
+    """Ranges of the log in which each subject had each feature in each pool: some entry, and none that denies.
+
+    The entries of one subject, pool and feature are counted along the log; a position at which access stays as it was splits nothing.
+    """
+    entries = feature_entries(held.where("enabled"), (*HOLDER, "valid_from", "valid_to"))
+    key, deny = [*[f"_{c}" for c in HOLDER], "feature_id"], F.coalesce(F.col("grant_type") == "deny", F.lit(False))
+    steps = (_starts_and_ends(entries).select("*", *holder_keys()).groupBy(*key, "seq")
+             .agg(F.sum("step").alias("_held"), F.sum(F.when(deny, F.col("step")).otherwise(0)).alias("_denied"), *[F.min(c).alias(c) for c in HOLDER]))
+    whole, along = Window.partitionBy(*key), Window.partitionBy(*key).orderBy("seq")
+    access = (F.sum("_held").over(along) > 0) & (F.sum("_denied").over(along) == 0)
+    states = steps.select(*key, "seq", access.alias("_access"), *[F.min(c).over(whole).alias(c) for c in HOLDER])
+    turns = (states.withColumn("_turns", F.col("_access") != F.lag("_access", 1, False).over(along)).where("_turns")
+             .withColumn("to_seq", F.lead("seq").over(along)))
+    return turns.where("_access").select(*HOLDER, "feature_id", F.col("seq").alias("from_seq"), "to_seq")
 
 
 def net_changes(old: DataFrame, new: DataFrame) -> DataFrame:

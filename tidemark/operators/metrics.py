@@ -23,6 +23,7 @@ METADATA_TOPIC = "__cluster_metadata"
 LATE_TOLERANCE_S = 600
 STEP_S = 60
 LOOKBACK_S = 300
+REPLICATION_METRICS = ("partition_under_replicated", "partition_under_min_isr")
 
 
 def promote_attributes(samples: DataFrame, attributes=PROMOTED_ATTRIBUTES) -> DataFrame:
@@ -43,17 +44,21 @@ def label(name: str) -> Column:
     return F.coalesce(F.col("labels")[name], F.lit(""))
 
 
-def classify_late_samples(samples: DataFrame, tolerance_s: int = LATE_TOLERANCE_S) -> DataFrame:
+def classify_late_samples(samples: DataFrame, tolerance_s: int = LATE_TOLERANCE_S, newest: DataFrame | None = None) -> DataFrame:
     """Status of every sample in arrival (seq) order, plus how far it trails the newest earlier sample.
 
     in_order: later than every earlier sample of its series.  out_of_order: not,
     but within the tolerance of the newest earlier sample of any series.
     too_old: otherwise.  A series has one sample a minute, so a window holds it; the
-    maximum over all series is scanned in ranges of ``seq``.
+    maximum over all series is scanned in ranges of ``seq``.  ``newest`` holds what came before
+    these samples, as ``newest_samples`` gives it.
     """
     s = promote_attributes(samples).withColumn("series", series_key())
     earlier = Window.partitionBy("series").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
     s = running_max_before(s, "seq", "ts", name="all_max").withColumn("series_max", F.max("ts").over(earlier))
+    if newest is not None:
+        s = (s.join(newest, "series", "left").withColumn("series_max", F.greatest("series_max", "newest"))
+             .withColumn("all_max", F.greatest("all_max", F.lit(newest.agg(F.max("newest")).first()[0]).cast("timestamp"))).drop("newest"))
     in_order = F.col("series_max").isNull() | (F.col("ts") > F.col("series_max"))
     within = F.col("all_max").isNull() | (F.col("ts") >= F.col("all_max") - F.expr(f"INTERVAL {tolerance_s} SECONDS"))
     status = F.when(in_order, "in_order").when(within, "out_of_order").otherwise("too_old")
@@ -61,37 +66,87 @@ def classify_late_samples(samples: DataFrame, tolerance_s: int = LATE_TOLERANCE_
     return s.withColumn("status", status).withColumn("lag_s", F.coalesce(lag, F.lit(0.0)))
 
 
+def newest_samples(classified: DataFrame) -> DataFrame:
+    """The time of each series' newest sample so far."""
+    return classified.groupBy("series").agg(F.max(F.greatest("ts", "series_max")).alias("newest"))
+
+
 def late_sample_summary(classified: DataFrame) -> DataFrame:
     cluster = F.coalesce(F.col("resource")["kafka.cluster.id"], F.lit(""))
     return classified.groupBy(cluster.alias("kafka_cluster_id"), "metric", "status").agg(
         F.count(F.lit(1)).alias("samples"), F.max("lag_s").alias("max_lag_s"))
 
 
-def sample_instants(classified: DataFrame, step_s: int = STEP_S, lookback_s: int = LOOKBACK_S) -> DataFrame:
-    """Newest kept sample per series in (T - lookback, T] for every tick T with data.
-
-    Too-old samples are dropped and resends (same series and ts) keep the
-    lowest seq.  Each sample is copied to the ticks whose window holds it and
-    the newest per (series, tick) wins; partial aggregation keeps the copies
-    local before the shuffle.
-    """
-    kept = classified.where(F.col("status") != "too_old")
-    uniq = (kept.groupBy("series", "ts")
+def kept_samples(samples: DataFrame) -> DataFrame:
+    """One row per series and time, the lowest seq of those resent, without what is too old."""
+    return (samples.where(F.col("status") != "too_old").groupBy("series", "ts")
             .agg(F.min_by(F.struct("value", "labels"), F.col("seq")).alias("_s"))
             .select("series", "ts", "_s.value", "_s.labels"))
-    step = step_s * 1_000_000
-    us = F.unix_micros("ts")
-    first_tick = (us + F.lit(step - 1) - F.pmod(us + F.lit(step - 1), F.lit(step)))
-    n_ticks = lookback_s // step_s
-    ticks = F.explode(F.array(*[first_tick + F.lit(k * step) for k in range(n_ticks)]))
-    copies = uniq.select("series", "ts", "value", "labels", ticks.alias("_tick_us"))
-    copies = copies.where(F.col("_tick_us") - F.lit(lookback_s * 1_000_000) < us)
+
+
+def ticks_of(ts: Column, step_s: int = STEP_S, lookback_s: int = LOOKBACK_S) -> Column:
+    """The evaluation ticks, in microseconds, whose window (T - lookback, T] holds a time."""
+    step, us = step_s * 1_000_000, F.unix_micros(ts)
+    first = us + F.lit(step - 1) - F.pmod(us + F.lit(step - 1), F.lit(step))
+    return F.filter(F.array(*[first + F.lit(k * step) for k in range(lookback_s // step_s)]),
+                    lambda tick: tick - F.lit(lookback_s * 1_000_000) < us)
+
+
+def instants(kept: DataFrame, ticks: DataFrame | None = None, step_s: int = STEP_S, lookback_s: int = LOOKBACK_S) -> DataFrame:
+    """Each series' newest kept sample at every tick with data, or only at the given ``ticks``.
+
+    Each sample is copied to the ticks whose window holds it and the newest per (series, tick) wins;
+    partial aggregation keeps the copies local before the shuffle.
+    """
+    copies = kept.select("series", "ts", "value", "labels", F.explode(ticks_of(F.col("ts"), step_s, lookback_s)).alias("_tick_us"))
+    if ticks is not None:
+        copies = copies.join(ticks, "_tick_us", "left_semi")
     return (copies.groupBy("series", "_tick_us")
             .agg(F.max_by(F.struct(F.col("ts").alias("sample_ts"), "value", "labels"), F.col("ts")).alias("_i"))
             .select(F.timestamp_micros("_tick_us").alias("eval_ts"), F.col("series.metric").alias("metric"),
                     "_i.labels", "_i.sample_ts", "_i.value"))
 
 
+def sample_instants(classified: DataFrame, step_s: int = STEP_S, lookback_s: int = LOOKBACK_S) -> DataFrame:
+    """Newest kept sample per series in (T - lookback, T] for every tick T with data."""
+    return instants(kept_samples(classified), step_s=step_s, lookback_s=lookback_s)
+
+
+def replication_incidents(at_ticks: DataFrame, step_s: int = STEP_S) -> DataFrame:
+    """Unbroken runs of ticks at which a partition lacked replicas, by the metric that says so.
+
+    A partition is affected where any broker reports a value above 0.  Within a run, a tick's number and its rank
+    among the partition's affected ticks grow alike, so their difference names the run.
+    """
+    partition = ["metric", "kafka_cluster_id", "topic", "partition"]
+    labels = [label(name).alias(name) for name in ("kafka_cluster_id", "topic", "partition", "kafka_broker_id")]
+    short = F.col("metric").isin(*[METRIC_PREFIX + m for m in REPLICATION_METRICS])
+    reports = at_ticks.where(short & ~F.isnan("value") & (F.col("value") > 0)).select("metric", *labels, "eval_ts").distinct()
+    number = F.unix_seconds("eval_ts") / step_s
+    run = number - F.dense_rank().over(Window.partitionBy(*partition).orderBy("eval_ts"))
+    ticks = (F.unix_seconds(F.max("eval_ts")) - F.unix_seconds(F.min("eval_ts"))) / step_s + 1
+    return (reports.withColumn("_run", run).groupBy(*partition, "_run")
+            .agg(F.min("eval_ts").alias("start_ts"), F.max("eval_ts").alias("end_ts"), ticks.cast("long").alias("ticks"),
+                 F.array_sort(F.collect_set("kafka_broker_id")).alias("brokers")).drop("_run"))
+
+
+def storage_forecast(kept: DataFrame, horizon_s: int = 86400, lookback_s: int = LOOKBACK_S) -> DataFrame:
+    """Each broker's log size now and after ``horizon_s``, by a straight line through the samples of every replica.
+
+    Replicas without a sample in the cluster's last ``lookback_s`` are gone and don't count.  One sample alone gives a flat line.
+    """
+    number = ~F.isnan("value") & (F.abs("value") != float("inf"))
+    sizes = kept.where((F.col("series.metric") == METRIC_PREFIX + "log_size") & number & (label("topic") != METADATA_TOPIC))
+    x = F.unix_micros("ts") / 1e6
+    replicas = (sizes.groupBy("series", label("kafka_cluster_id").alias("kafka_cluster_id"), label("kafka_broker_id").alias("kafka_broker_id"))
+                .agg(F.max("ts").alias("last"), F.max_by("value", "ts").alias("size"), F.avg("value").alias("_y"), F.avg(x).alias("_x"),
+                     F.coalesce(F.regr_slope("value", x), F.lit(0.0)).alias("_slope")))
+    ends = sizes.groupBy(label("kafka_cluster_id").alias("kafka_cluster_id")).agg(F.max("ts").alias("end_ts"))
+    then = F.col("_y") + F.col("_slope") * (F.unix_micros("end_ts") / 1e6 + horizon_s - F.col("_x"))
+    return (replicas.join(ends, "kafka_cluster_id").where(F.col("last") > F.col("end_ts") - F.expr(f"INTERVAL {lookback_s} SECONDS"))
+            .groupBy("kafka_cluster_id", "kafka_broker_id", "end_ts").agg(F.sum("size").alias("size"), F.sum(then).alias("forecast")))
+
+
 def series_cardinality(samples: DataFrame) -> DataFrame:
     """Distinct series, samples and NaN samples per metric and cluster (two-stage aggregation)."""
     s = promote_attributes(samples).select("metric", label("kafka_cluster_id").alias("kafka_cluster_id"),

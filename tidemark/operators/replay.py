@@ -8,7 +8,7 @@ cannot bring a deleted row back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.keys import collated
@@ -70,17 +70,17 @@ def approx_distinct_subjects_per_pool(current: DataFrame, lg_k: int = 14) -> Dat
         F.hll_sketch_estimate(F.hll_sketch_agg("subjectId", lg_k)).alias("subjects"))
 
 
-def feature_entries(current: DataFrame) -> DataFrame:
-    """Feature grant entries of each row: elements of an array document, or an object document."""
+def feature_entries(current: DataFrame, keep: tuple[str, ...] = ("id", "poolKey")) -> DataFrame:
+    """Feature grant entries of each row, with the columns to ``keep``: elements of an array document, or an object document."""
     doc = F.try_parse_json("features")
     arr = F.try_variant_get(doc, "$", "array<variant>")
     kind = F.schema_of_variant(doc)
     entries = F.when(arr.isNotNull(), arr).when(kind.startswith("OBJECT"), F.array(doc))
-    e = current.select("id", "poolKey", F.explode(entries).alias("entry"))
+    e = current.select(*keep, F.explode(entries).alias("entry"))
     fid = F.try_variant_get("entry", "$.id", "variant")
     gt = F.try_variant_get("entry", "$.grant_type", "variant")
     return (e.where(F.schema_of_variant(fid) == "STRING")
-            .select("id", "poolKey", F.variant_get(fid, "$", "string").alias("feature_id"),
+            .select(*keep, F.variant_get(fid, "$", "string").alias("feature_id"),
                     F.when(F.schema_of_variant(gt) == "STRING", F.variant_get(gt, "$", "string")).alias("grant_type")))
 
 
@@ -90,3 +90,25 @@ def feature_grant_summary(current: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n"))
     return per_row.groupBy("poolKey", "feature_id", "grant_type").agg(
         F.sum("n").cast("long").alias("entries"), F.count(F.lit(1)).alias("assignments"))
+
+
+HOLDER = ("subjectType", "subjectId", "poolKey")
+
+
+def holder_keys() -> list[Column]:
+    """A subject and pool under the table's key collation, as ``_subjectType``, ``_subjectId`` and ``_poolKey``."""
+    return [collated(F.col(c)).alias(f"_{c}") for c in HOLDER]
+
+
+def feature_access(current: DataFrame) -> DataFrame:
+    """Whether each subject holds each feature in each pool, over all its enabled assignments.
+
+    One denial beats all grants.  Subjects and pools that differ in case, accents or trailing spaces are the same; each
+    column shows its smallest spelling.
+    """
+    entries = feature_entries(current.where("enabled"), ("id", *HOLDER))
+    denied = F.coalesce(F.col("grant_type") == "deny", F.lit(False))
+    key, spellings = [*[f"_{c}" for c in HOLDER], "feature_id"], [F.min(c).alias(c) for c in HOLDER]
+    per_row = (entries.select("*", *holder_keys()).groupBy(*key, "id").agg(*spellings, F.max(denied).alias("denied")))
+    return (per_row.groupBy(*key).agg(*spellings, (~F.max("denied")).alias("granted"), F.count("*").alias("assignments"))
+            .select(*HOLDER, "feature_id", "granted", "assignments"))

@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from tidemark.functions.avro import AvroDecodeError, _named_types, decode_body, encode, frame_header, frame_schema_id
 from tidemark.functions.avro_batch import Reader, readable, shaped
 from tidemark.functions.keys import partition_for
+from tidemark.functions.ordered import running_max_before
 from tidemark.functions import avro as _avro_module
 from tidemark.functions import avro_batch as _avro_batch_module
 
@@ -218,3 +219,23 @@ def publish(df: DataFrame, key: Column, schema_id: int, schema: dict, value: Col
 
 def record_columns(fields: T.StructType) -> list[Column]:
     return [F.col(f"_rec_{f.name}").alias(f.name) for f in fields.fields]
+
+
+ACCOUNT_SHOWN = ("name", "email", "is_active")
+
+
+def with_account(purchases: DataFrame, accounts: DataFrame, width_s: int = 3600) -> DataFrame:
+    """Each purchase with its user's latest account record that isn't newer than it; both carry ``written_at``.
+
+    The latest record is the largest by time, partition and offset, so a running maximum over accounts and purchases
+    in time order finds it.  It is scanned in ranges of ``width_s`` seconds, which spreads a hot user over many tasks.
+    """
+    record = F.struct("written_at", F.col("partition").alias("account_partition"), F.col("offset").alias("account_offset"), *ACCOUNT_SHOWN)
+    at = F.unix_micros("written_at") * 2  # accounts at even places, purchases of the same time right after them
+    known = accounts.where("id is not null").select(F.concat(F.lit("="), "id").alias("_user"), at.alias("_at"), record.alias("_account"))
+    bought = purchases.select(F.coalesce(F.concat(F.lit("="), "user"), F.lit("")).alias("_user"), (at + 1).alias("_at"),
+                              F.struct("partition", "offset", "user", "item", "timestamp", "quantity").alias("_purchase"))
+    both = known.unionByName(bought, allowMissingColumns=True)
+    found = running_max_before(both, "_at", "_account", ["_user"], "_latest", width_s * 2_000_000)
+    return found.where("_purchase is not null").select(
+        "_purchase.*", *[F.col(f"_latest.{c}").alias(c) for c in ("account_partition", "account_offset", *ACCOUNT_SHOWN)])

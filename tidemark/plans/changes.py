@@ -145,6 +145,11 @@ def feature_grant_summary(spark: SparkSession, root: str) -> DataFrame:
     return replay.feature_grant_summary(_current(spark, root))
 
 
+def feature_access_report(spark: SparkSession, root: str) -> DataFrame:
+    """Which features each user or group holds or is denied in each pool."""
+    return replay.feature_access(_current(spark, root))
+
+
 __all__ = [n for n in dir() if not n.startswith("_") and n not in ("DataFrame", "SparkSession", "F",
                                                                     "ASSIGNMENT_FIELDS")]
 
@@ -161,6 +166,23 @@ def assignment_versions(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _versions(spark: SparkSession, root: str, *fields: str) -> DataFrame:
+    """The version history with the named fields only, so that no other is decoded or shuffled."""
+    columns = [f"after_{f}" for f in fields if f != "poolKey"]
+    events = cdc.snapshot_then_changes(_snapshot(spark, root), _events(spark, root, "op", "has_after", *IDS, *POOLS, *columns))
+    return history.versions(events, fields)
+
+
+def pool_peak_usage(spark: SparkSession, root: str) -> DataFrame:
+    """The most enabled assignments each pool held at the same time since the snapshot, and when."""
+    return history.pool_peaks(_versions(spark, root, "poolKey", "enabled"))
+
+
+def feature_access_history(spark: SparkSession, root: str) -> DataFrame:
+    """The periods in which each user or group had each feature in each pool since the snapshot."""
+    return history.access_periods(_versions(spark, root, *replay.HOLDER, "enabled", "features"))
+
+
 def net_changes(spark: SparkSession, root: str) -> DataFrame:
     """Write and return one net change per assignment, which bring a copy of the snapshot up to date."""
     path = run_dir(spark, "net_changes") + "/changes"

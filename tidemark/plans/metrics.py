@@ -35,6 +35,16 @@ def sample_instants(spark: SparkSession, root: str) -> DataFrame:
     return _instants(spark, root)
 
 
+def replication_incidents(spark: SparkSession, root: str) -> DataFrame:
+    """When each topic partition lacked replicas, for how long, and which brokers said so."""
+    return M.replication_incidents(_instants(spark, root))
+
+
+def storage_forecast(spark: SparkSession, root: str, horizon_s: int = 86400) -> DataFrame:
+    """Each broker's log size, now and ``horizon_s`` seconds on."""
+    return M.storage_forecast(M.kept_samples(M.classify_late_samples(_samples(spark, root))), horizon_s)
+
+
 def metric_series_cardinality(spark: SparkSession, root: str) -> DataFrame:
     return M.series_cardinality(_samples(spark, root))
 

@@ -8,17 +8,17 @@ DataFrame reads the written result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.ordered import running_max_before
 from tidemark.operators import cdc, envelopes, metrics, replay
 from tidemark.operators import topics as TP
 from tidemark.plans.topics import PURCHASE_V1, audit_lines
-from tidemark.schemas import ASSIGNMENT_FIELDS, RAW_CHANGES_SCHEMA, TOPIC_SCHEMA
+from tidemark.schemas import ASSIGNMENT_FIELDS, RAW_CHANGES_SCHEMA, TIMESTAMP_FIELDS, TOPIC_SCHEMA
 from tidemark.session import ensure_utc, run_dir
 from tidemark.sources.tables import read_table, table_path
-from tidemark.streaming.runner import batch_path, run_available
+from tidemark.streaming.runner import batch_path, read_batches, run_available
 
 
 def _stream(spark: SparkSession, root: str, name: str, schema, files_per_batch: int = 1) -> DataFrame:
@@ -100,27 +100,63 @@ def stream_pool_change_counts(spark: SparkSession, root: str, folder: str | None
             .agg(F.sum("events").cast("long").alias("events")).where(F.col("events") > 0))
 
 
-def replay_assignments_stream(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+BUCKETS = 256
+STATE = "id string, last_seq long, deleted boolean, " + ", ".join(
+    f"{f} {'boolean' if f == 'enabled' else 'timestamp' if f in TIMESTAMP_FIELDS else 'string'}" for f in ASSIGNMENT_FIELDS if f != "id")
+
+
+def _bucketed(rows: DataFrame, buckets: int) -> DataFrame:
+    return rows.withColumn("bucket", F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int"))
+
+
+def _buckets(spark: SparkSession, base: str, manifest: list[Row]) -> DataFrame:
+    """The rows of the buckets that a manifest lists, each from the version that wrote it last."""
+    paths = [f"{base}/rows/v={m.version:012d}/bucket={m.bucket}" for m in manifest]
+    return spark.read.schema(STATE).parquet(*paths) if paths else spark.createDataFrame([], STATE)
+
+
+def _publish_buckets(rows: DataFrame, base: str, version: int, manifest: list[Row]) -> None:
+    """Write buckets as a new version, then the manifest that joins them with the untouched ones."""
+    folder = f"{base}/rows/v={version:012d}"
+    rows.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(folder)
+    spark = rows.sparkSession
+    written = [r.bucket for r in spark.read.schema(STATE + ", bucket int").parquet(folder).select("bucket").distinct().collect()]
+    kept = [(m.bucket, m.version) for m in manifest if m.bucket not in set(written)]
+    listed = spark.createDataFrame(kept + [(b, version) for b in written], "bucket int, version long")
+    _publish(listed.coalesce(1), f"{base}/manifest", version)
+
+
+def maintained_assignments(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest complete version of the table that ``replay_assignments_stream`` keeps in ``folder``."""
+    state = _buckets(spark, f"{folder}/state", _published(spark, f"{folder}/state/manifest").collect())
+    return replay.live_rows(state).select(*ASSIGNMENT_FIELDS)
+
+
+def replay_assignments_stream(spark: SparkSession, root: str, folder: str | None = None, buckets: int = BUCKETS) -> DataFrame:
     """Keep the table current: snapshot state first, then one new state version per batch.
 
     The state keeps the last seq and delete markers per id, so late, repeated
-    and reordered changes cannot resurrect or roll back a row.  A version is
-    published by writing its folder completely before its marker.  A restart
-    must see the same snapshot.
+    and reordered changes cannot resurrect or roll back a row.  It lies in hash buckets of ids: a batch
+    rewrites the buckets it changes, and a manifest, written last, names the version of each.  A restart
+    must see the same snapshot and number of buckets.
     """
     base = folder or run_dir(spark, "replay_stream")
     snapshot = read_table(spark, root, "assignments_snapshot")
     position = cdc.snapshot_position(snapshot)
-    _publish(replay.snapshot_state(snapshot), f"{base}/state", 0)
+    if read_batches(spark, f"{base}/state/manifest-published/{0:012d}", "id long").isEmpty():
+        _publish_buckets(_bucketed(replay.snapshot_state(snapshot), buckets), f"{base}/state", 0, [])
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
-        changes = envelopes.decode_envelopes(df).where(F.col("seq") > F.lit(position))
+        changes = _bucketed(replay.change_state(envelopes.decode_envelopes(df).where(F.col("seq") > F.lit(position))), buckets).persist()
+        touched = {r.bucket for r in changes.select("bucket").distinct().collect()}
         # A batch that runs again starts from the version before it, whatever it published the first time.
-        current = _published(spark, f"{base}/state", batch_id)
-        _publish(replay.merge_state(current, replay.change_state(changes)), f"{base}/state", batch_id + 1)
+        manifest = spark.read.parquet(f"{base}/state/manifest/v={batch_id:012d}").collect()
+        current = _buckets(spark, f"{base}/state", [m for m in manifest if m.bucket in touched])
+        _publish_buckets(_bucketed(replay.merge_state(current, changes), buckets), f"{base}/state", batch_id + 1, manifest)
+        changes.unpersist()
 
     run_available(_raw_once(spark, root), on_batch, base + "/checkpoint")
-    return replay.live_rows(_published(spark, f"{base}/state")).select(*ASSIGNMENT_FIELDS)
+    return maintained_assignments(spark, base)
 
 
 def consume_purchases(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
@@ -145,15 +181,11 @@ def consume_purchases(spark: SparkSession, root: str, folder: str | None = None)
     return spark.read.parquet(base + "/records").select("partition", "offset", "key", "user", "item", "timestamp")
 
 
+SAMPLES = "seq long, metric string, labels map<string,string>, resource map<string,string>, ts timestamp, value double"
+
+
 def _samples_stream(spark: SparkSession, root: str, tolerance: str = "10 minutes") -> DataFrame:
-    from pyspark.sql import types as T
-    schema = T.StructType([
-        T.StructField("seq", T.LongType()), T.StructField("metric", T.StringType()),
-        T.StructField("labels", T.MapType(T.StringType(), T.StringType())),
-        T.StructField("resource", T.MapType(T.StringType(), T.StringType())),
-        T.StructField("ts", T.TimestampType()), T.StructField("value", T.DoubleType())])
-    return (_stream(spark, root, "metric_samples", schema).withWatermark("ts", tolerance)
-            .dropDuplicatesWithinWatermark(["seq"]))
+    return _stream(spark, root, "metric_samples", SAMPLES).withWatermark("ts", tolerance).dropDuplicatesWithinWatermark(["seq"])
 
 
 def stream_late_samples(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
@@ -173,15 +205,42 @@ def stream_late_samples(spark: SparkSession, root: str, folder: str | None = Non
     return spark.read.parquet(base + "/admitted").drop("batch")
 
 
+SERIES = "series struct<metric: string, entries: array<struct<key: string, value: string>>>"
+KEPT = f"{SERIES}, seq long, ts timestamp, value double, labels map<string,string>, status string"
+HOUR_US = 3_600_000_000
+
+
 def metric_rollup_stream(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
-    """Recording rules over samples admitted by the streaming watermark, re-evaluated per batch."""
+    """Recording rules over samples as they arrive, equal to evaluating all samples at once.
+
+    A batch adds its samples to those kept by hour, and evaluates only the ticks whose window one of them falls in, from
+    the hours around them.  What it must know of the past is each series' newest sample.  Files must arrive in order of ``seq``.
+    """
     base = folder or run_dir(spark, "metric_rollup_stream")
+    newest_type = f"{SERIES}, newest timestamp"
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(batch_path(base + "/admitted", batch_id))
-        admitted = spark.read.parquet(base + "/admitted")
-        rules = metrics.evaluate_rules(metrics.sample_instants(metrics.classify_late_samples(admitted)))
-        _publish(rules, f"{base}/rollups", batch_id)
-
-    run_available(_samples_stream(spark, root), on_batch, base + "/checkpoint")
-    return _published(spark, f"{base}/rollups")
+        newest = read_batches(spark, f"{base}/newest/v={batch_id:012d}", newest_type)
+        judged = metrics.classify_late_samples(df, newest=newest).persist()
+        latest = metrics.newest_samples(judged).unionByName(newest).groupBy("series").agg(F.max("newest").alias("newest"))
+        latest.write.mode("overwrite").parquet(f"{base}/newest/v={batch_id + 1:012d}")
+        # A batch that runs again replaces its own part of each hour.
+        kept = judged.where("status <> 'too_old'").select("series", "seq", "ts", "value", "labels", "status")
+        (kept.withColumn("hour", F.floor(F.unix_micros("ts") / HOUR_US)).withColumn("batch", F.lit(batch_id))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("hour", "batch").parquet(f"{base}/kept"))
+        ticks = kept.select(F.explode(metrics.ticks_of(F.col("ts"))).alias("_tick_us")).distinct().persist()
+        around = F.explode(F.array(*[F.floor((F.col("_tick_us") - back) / HOUR_US) for back in (metrics.LOOKBACK_S * 1_000_000, 0)]))
+        hours = sorted(r[0] for r in ticks.select(around.alias("hour")).distinct().collect())
+        samples = (spark.read.schema(KEPT).parquet(f"{base}/kept/hour={{{','.join(map(str, hours))}}}/batch=*")
+                   if hours else spark.createDataFrame([], KEPT))
+        rules = metrics.evaluate_rules(metrics.instants(metrics.kept_samples(samples), ticks))
+        rules.write.mode("overwrite").parquet(batch_path(f"{base}/rollups", batch_id))
+        ticks.select(F.timestamp_micros("_tick_us").alias("eval_ts")).write.mode("overwrite").parquet(batch_path(f"{base}/ticks", batch_id))
+        ticks.unpersist()
+        judged.unpersist()
+
+    run_available(_stream(spark, root, "metric_samples", SAMPLES), on_batch, base + "/checkpoint")
+    # Each tick counts as the last batch that touched it left it.
+    last = spark.read.parquet(f"{base}/ticks").groupBy("eval_ts").agg(F.max("batch").alias("batch"))
+    return spark.read.parquet(f"{base}/rollups").join(last, ["eval_ts", "batch"]).select(
+        "rule", "eval_ts", "kafka_cluster_id", "kafka_broker_id", "topic", "value")

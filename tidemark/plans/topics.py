@@ -93,6 +93,13 @@ def decode_accounts(spark: SparkSession, root: str) -> DataFrame:
         *TP.record_columns(ACCOUNT))
 
 
+def enrich_purchases(spark: SparkSession, root: str) -> DataFrame:
+    """Every purchase with the buyer's account as it stood when the purchase was recorded."""
+    accounts = TP.decode_topic(_topic(spark, root).where(F.col("topic") == "accounts"), _registry(spark, root), ACCOUNT)
+    shown = lambda d, fields: d.where("reason is null").select("partition", "offset", F.col("timestamp").alias("written_at"), *TP.record_columns(fields))
+    return TP.with_account(shown(_purchases(spark, root, PURCHASE_V2, {"quantity": 1}), PURCHASE_V2), shown(accounts, ACCOUNT))
+
+
 def schema_version_mix(spark: SparkSession, root: str) -> DataFrame:
     d = TP.decode_topic(_topic(spark, root), _registry(spark, root), T.StructType([]))
     return d.groupBy("topic", "schema_id").agg(
