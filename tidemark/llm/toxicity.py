@@ -18,6 +18,8 @@ from tidemark.llm.batches import parts
 SIZES, BINS = (4, 5, 6), 1 << 18
 #: The classifier is fitted on at most so many labelled rows, chosen by a hash of their id.
 FIT_ROWS = 20_000
+#: The classifier weighs at most so many bins, those surest to differ between the labels.  More bins fit the training texts
+#: better and new ones worse: with 4,096, 108 of 144 held-out toxic texts were found, with 32,768 or all only 81.
 FEATURES = 4096
 PIECE = 1 << 20  # characters hashed at once
 
