@@ -17,12 +17,14 @@ def string_leaves(doc: Column) -> Column:
     return F.from_json(F.concat(F.lit("["), F.array_join(values, ","), F.lit("]")), "array<string>")
 
 
-def mentions(doc: Column, pattern: Column) -> Column:
-    """Whether any string value matches the LIKE pattern (% any run, _ any one character, a backslash itself).
+def any_like(strings: Column, pattern: Column) -> Column:
+    """Whether any of the strings matches the LIKE pattern (% any run, _ any one character, a backslash itself)."""
+    return F.coalesce(F.exists(strings, lambda x: F.like(x, F.replace(pattern, F.lit("\\"), F.lit("\\\\")))), F.lit(False))
 
-    A null document mentions nothing.
-    """
-    return F.coalesce(F.exists(string_leaves(doc), lambda x: F.like(x, F.replace(pattern, F.lit("\\"), F.lit("\\\\")))), F.lit(False))
+
+def mentions(doc: Column, pattern: Column) -> Column:
+    """Whether any string value of a document matches the pattern; a null document mentions nothing."""
+    return any_like(string_leaves(doc), pattern)
 
 
 def is_json(text: Column) -> Column:
