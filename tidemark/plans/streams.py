@@ -100,7 +100,7 @@ def stream_pool_change_counts(spark: SparkSession, root: str, folder: str | None
             .agg(F.sum("events").cast("long").alias("events")).where(F.col("events") > 0))
 
 
-BUCKETS = 256
+ROWS_PER_BUCKET, FEWEST_BUCKETS = 1_000_000, 16
 STATE = "id string, last_seq long, deleted boolean, " + ", ".join(
     f"{f} {'boolean' if f == 'enabled' else 'timestamp' if f in TIMESTAMP_FIELDS else 'string'}" for f in ASSIGNMENT_FIELDS if f != "id")
 
@@ -132,17 +132,18 @@ def maintained_assignments(spark: SparkSession, folder: str) -> DataFrame:
     return replay.live_rows(state).select(*ASSIGNMENT_FIELDS)
 
 
-def replay_assignments_stream(spark: SparkSession, root: str, folder: str | None = None, buckets: int = BUCKETS) -> DataFrame:
+def replay_assignments_stream(spark: SparkSession, root: str, folder: str | None = None, buckets: int | None = None) -> DataFrame:
     """Keep the table current: snapshot state first, then one new state version per batch.
 
     The state keeps the last seq and delete markers per id, so late, repeated
     and reordered changes cannot resurrect or roll back a row.  It lies in hash buckets of ids: a batch
     rewrites the buckets it changes, and a manifest, written last, names the version of each.  A restart
-    must see the same snapshot and number of buckets.
+    must see the same snapshot, whose size sets the number of buckets unless it is given.
     """
     base = folder or run_dir(spark, "replay_stream")
     snapshot = read_table(spark, root, "assignments_snapshot")
     position = cdc.snapshot_position(snapshot)
+    buckets = buckets or max(FEWEST_BUCKETS, snapshot.count() // ROWS_PER_BUCKET)
     if read_batches(spark, f"{base}/state/manifest-published/{0:012d}", "id long").isEmpty():
         _publish_buckets(_bucketed(replay.snapshot_state(snapshot), buckets), f"{base}/state", 0, [])
 
