@@ -62,3 +62,16 @@ def test_ordered_scans_match_brute_force(spark):
         seen[g] = seen.get(g, 0) + 1
         assert got_max[o] == best
         best = v if best is None else max(best, v)
+
+
+def test_positions_far_apart_are_scanned_in_parts(spark):
+    """Each row then has a range of its own; their table must neither be sent around whole nor go through one window."""
+    rows = [((i * 7919 % 300 - 100) << 48 | i, i * 31 % 97) for i in range(300)]
+    df = spark.createDataFrame([*rows], "o bigint, v bigint")
+    ranked, highest = positions(df, "o"), running_max_before(df, "o", "v", name="m")
+    place, most = {r.o: r.position for r in ranked.collect()}, {r.o: r.m for r in highest.collect()}
+    rows.sort()
+    assert place == {o: n for n, (o, _) in enumerate(rows)}
+    assert most == {o: max((v for _, v in rows[:n]), default=None) for n, (o, _) in enumerate(rows)}
+    for scanned in (ranked, highest):
+        assert "BroadcastHashJoin" not in scanned._jdf.queryExecution().executedPlan().toString()

@@ -2,16 +2,17 @@
 
 A scan of a whole log, or of a hot group, cannot run as one window.  These
 helpers cut the order column, a unique log position, into ranges of fixed
-width, aggregate each (group, range) into a small table, scan that table, and
+width, aggregate each (group, range) into a table, scan that table, and
 join it back.  Rows then only need a window inside their (group, range), which
-holds at most as many rows as a range is wide.
+holds at most as many rows as a range is wide.  Positions may lie far apart, so
+that there are as many ranges as rows; ranges are therefore scanned in the same way, in wider ranges.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.session import checkpointed
@@ -25,26 +26,42 @@ def _with_ranges(df: DataFrame, order_col: str, width: int) -> DataFrame:
     return df.withColumn(BUCKET, F.coalesce(F.floor(F.col(order_col) / width), F.lit(-(1 << 62))))
 
 
+def _wider_cuts(width: int) -> int:
+    """How often ranges must be cut into ranges of ``WIDTH`` until at most that many are left of all 64-bit positions."""
+    return max(0, -(-(63 - width.bit_length()) // (WIDTH.bit_length() - 1)) - 1)
+
+
+def _over_earlier(ranges: DataFrame, groups: Sequence[str], fold: Callable[[str], Column], both: Callable[[Column, Column], Column],
+                  cuts: int) -> DataFrame:
+    """``_before``: ``_v`` folded over all earlier ranges of the same group, null if there are none.  No window holds more than ``WIDTH`` ranges."""
+    earlier = lambda *part: fold("_v").over(Window.partitionBy(*groups, *part).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1))
+    if not cuts:
+        return ranges.select(*groups, BUCKET, earlier().alias("_before"))
+    cut = ranges.withColumn("_wide", F.shiftright(BUCKET, WIDTH.bit_length() - 1))
+    wide = cut.groupBy(*groups, "_wide").agg(fold("_v").alias("_v")).withColumnRenamed("_wide", BUCKET)
+    wide = _over_earlier(wide, groups, fold, both, cuts - 1).withColumnsRenamed({BUCKET: "_wide", "_before": "_outer"})
+    return (cut.withColumn("_inner", earlier("_wide")).join(wide.hint("merge"), [*groups, "_wide"])
+            .select(*groups, BUCKET, both(F.col("_outer"), F.col("_inner")).alias("_before")))
+
+
 def positions(df: DataFrame, order_col: str, groups: Sequence[str] = (), name: str = "position", width: int = WIDTH) -> DataFrame:
     """0-based, gap-free position of each row within its group in ``order_col`` order."""
     b, key = _with_ranges(df, order_col, width), [*groups, BUCKET]
-    before = F.sum("_n").over(Window.partitionBy(*groups).orderBy(BUCKET)) - F.col("_n")
-    offsets = b.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).select(*key, before.alias("_offset"))
+    total = lambda a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0))
+    offsets = _over_earlier(b.groupBy(*key).agg(F.count(F.lit(1)).alias("_v")), groups, F.sum, total, _wider_cuts(width))
     local = F.row_number().over(Window.partitionBy(*key).orderBy(order_col)) - 1
-    return (b.withColumn("_local", local).join(offsets, key)
-            .withColumn(name, (F.col("_offset") + F.col("_local")).cast("long")).drop("_local", "_offset", BUCKET))
+    return (b.withColumn("_local", local).join(offsets.hint("merge"), key)
+            .withColumn(name, total(F.col("_before"), F.col("_local")).cast("long")).drop("_local", "_before", BUCKET))
 
 
 def running_max_before(df: DataFrame, order_col: str, value_col: str, groups: Sequence[str] = (),
                        name: str = "max_before", width: int = WIDTH) -> DataFrame:
     """Largest ``value_col`` among rows of the same group strictly earlier in order (null if none)."""
     b, key = _with_ranges(df, order_col, width), [*groups, BUCKET]
-    earlier = lambda window: window.rowsBetween(Window.unboundedPreceding, -1)
-    prior = F.max("_m").over(earlier(Window.partitionBy(*groups).orderBy(BUCKET)))
-    maxima = b.groupBy(*key).agg(F.max(value_col).alias("_m")).select(*key, prior.alias("_prior"))
-    local = F.max(value_col).over(earlier(Window.partitionBy(*key).orderBy(order_col)))
-    return (b.withColumn("_local", local).join(maxima, key)
-            .withColumn(name, F.greatest("_prior", "_local")).drop("_local", "_prior", BUCKET))
+    maxima = _over_earlier(b.groupBy(*key).agg(F.max(value_col).alias("_v")), groups, F.max, F.greatest, _wider_cuts(width))
+    local = F.max(value_col).over(Window.partitionBy(*key).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1))
+    return (b.withColumn("_local", local).join(maxima.hint("merge"), key)
+            .withColumn(name, F.greatest("_before", "_local")).drop("_local", "_before", BUCKET))
 
 
 def numbered(df: DataFrame, group: str, order: Sequence[str], name: str) -> DataFrame:
