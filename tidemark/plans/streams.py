@@ -21,11 +21,14 @@ from tidemark.sources.tables import read_table, table_path
 from tidemark.streaming.runner import batch_path, read_batches, run_available
 
 
-def _stream(spark: SparkSession, root: str, name: str, schema, files_per_batch: int = 1) -> DataFrame:
-    """A table as a stream of its files.  A pattern, unlike a plain path, may name a single file or a folder."""
+def _stream(spark: SparkSession, root: str, name: str, schema, batch_bytes: int = 512 << 20) -> DataFrame:
+    """A table as a stream of its files.  A pattern, unlike a plain path, may name a single file or a folder.
+
+    A batch takes files up to ``batch_bytes``, so that many small files don't each pay for a batch of their own.
+    """
     ensure_utc(spark)
     path = table_path(root, name)
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(f"{path[:-1]}[{path[-1]}]")
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def _publish(table: DataFrame, base: str, version: int) -> None:
@@ -168,7 +171,7 @@ def consume_purchases(spark: SparkSession, root: str, folder: str | None = None)
               .dropDuplicates(["partition", "offset"]))
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
-        d = TP.decode_topic(df, registry, PURCHASE_V1)
+        d = TP.decode_topic(df, registry, PURCHASE_V1).persist()
         good = d.where(F.col("reason").isNull()).select(
             "partition", "offset", F.decode("key", "UTF-8").alias("key"), *TP.record_columns(PURCHASE_V1))
         good.write.mode("overwrite").parquet(batch_path(base + "/records", batch_id))
@@ -177,6 +180,7 @@ def consume_purchases(spark: SparkSession, root: str, folder: str | None = None)
         audit_lines(d.where(F.col("reason").isNull()).select(
             "partition", "offset", "key", *TP.record_columns(PURCHASE_V1))).select("line") \
             .write.mode("overwrite").text(batch_path(base + "/audit", batch_id))
+        d.unpersist()
 
     run_available(stream, on_batch, base + "/checkpoint")
     return spark.read.parquet(base + "/records").select("partition", "offset", "key", "user", "item", "timestamp")
