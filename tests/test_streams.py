@@ -6,7 +6,8 @@ import pytest
 
 from tidemark.plans import streams
 
-TABLES = {"consume_purchases": ["topic_records", "registry_schemas"]}
+TABLES = {"consume_purchases": ["topic_records", "registry_schemas"],
+          "metric_rollup_stream": ["metric_samples"]}
 
 
 @pytest.mark.parametrize("name", TABLES)
