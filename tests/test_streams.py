@@ -7,7 +7,8 @@ import pytest
 from tidemark.plans import streams
 
 TABLES = {"consume_purchases": ["topic_records", "registry_schemas"],
-          "metric_rollup_stream": ["metric_samples"]}
+          "metric_rollup_stream": ["metric_samples"],
+          "replay_assignments_stream": ["raw_changes", "assignments_snapshot"]}
 
 
 @pytest.mark.parametrize("name", TABLES)
