@@ -113,3 +113,11 @@ def test_rollup_stream_equals_the_job(spark, tmp_path):
         assert want.count() and sorted(map(str, got.collect())) == sorted(map(str, want.select(got.columns).collect()))
     ticks = [r.n for r in spark.read.parquet(f"{tmp_path}/job/ticks").groupBy("batch").agg(F.count("*").alias("n")).orderBy("batch").collect()]
     assert ticks == [15, 15, 10]
+
+
+@pytest.mark.parametrize("name", ["late_sample_summary"])
+def test_samples_far_apart_are_not_sent_around_whole(spark, tmp_path, name):
+    root = write(spark, tmp_path, [(n << 40, "m", {}, {}, TICK + dt.timedelta(minutes=n), 1.0) for n in range(50)])
+    got = getattr(metrics, name)(spark, root)
+    assert got.count() and got.collect()
+    assert "BroadcastHashJoin" not in got._jdf.queryExecution().executedPlan().toString()
