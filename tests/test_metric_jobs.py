@@ -115,7 +115,7 @@ def test_rollup_stream_equals_the_job(spark, tmp_path):
     assert ticks == [15, 15, 10]
 
 
-@pytest.mark.parametrize("name", ["late_sample_summary"])
+@pytest.mark.parametrize("name", ["late_sample_summary", "sample_instants"])
 def test_samples_far_apart_are_not_sent_around_whole(spark, tmp_path, name):
     root = write(spark, tmp_path, [(n << 40, "m", {}, {}, TICK + dt.timedelta(minutes=n), 1.0) for n in range(50)])
     got = getattr(metrics, name)(spark, root)
