@@ -8,7 +8,8 @@ from tidemark.plans import streams
 
 TABLES = {"consume_purchases": ["topic_records", "registry_schemas"],
           "metric_rollup_stream": ["metric_samples"],
-          "replay_assignments_stream": ["raw_changes", "assignments_snapshot"]}
+          "replay_assignments_stream": ["raw_changes", "assignments_snapshot"],
+          "stream_pool_change_counts": ["raw_changes"]}
 
 
 @pytest.mark.parametrize("name", TABLES)
