@@ -9,7 +9,8 @@ from tidemark.plans import streams
 TABLES = {"consume_purchases": ["topic_records", "registry_schemas"],
           "metric_rollup_stream": ["metric_samples"],
           "replay_assignments_stream": ["raw_changes", "assignments_snapshot"],
-          "stream_pool_change_counts": ["raw_changes"]}
+          "stream_pool_change_counts": ["raw_changes"],
+          "cdc_stream_decode": ["raw_changes"]}
 
 
 @pytest.mark.parametrize("name", TABLES)
