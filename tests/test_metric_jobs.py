@@ -121,3 +121,11 @@ def test_samples_far_apart_are_not_sent_around_whole(spark, tmp_path, name):
     got = getattr(metrics, name)(spark, root)
     assert got.count() and got.collect()
     assert "BroadcastHashJoin" not in got._jdf.queryExecution().executedPlan().toString()
+
+
+def test_samples_are_copied_only_to_ticks_that_they_count_for(spark, tmp_path):
+    root = write(spark, tmp_path, [(n, "m", {}, {}, TICK + dt.timedelta(minutes=n), 1.0) for n in range(50)])
+    got = metrics.sample_instants(spark, root)
+    assert got.count() == 54
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" not in plan[:plan.index("Generate explode")]

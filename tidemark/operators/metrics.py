@@ -29,14 +29,13 @@ REPLICATION_METRICS = ("partition_under_replicated", "partition_under_min_isr")
 def promote_attributes(samples: DataFrame, attributes=PROMOTED_ATTRIBUTES) -> DataFrame:
     """Labels plus the listed resource attributes (renamed), an existing label winning."""
     names = list(attributes)
-    picked = F.map_filter("resource", lambda k, v: k.isin(names))
-    renamed = F.transform_keys(picked, lambda k, v: F.regexp_replace(k, r"\.", "_"))
-    fresh = F.map_filter(renamed, lambda k, v: ~F.map_contains_key(F.col("labels"), k))
-    return samples.withColumn("labels", F.map_concat(F.col("labels"), fresh))
+    renamed = lambda k: F.replace(k, F.lit("."), F.lit("_"))
+    fresh = F.map_filter("resource", lambda k, v: k.isin(names) & ~F.map_contains_key(F.col("labels"), renamed(k)))
+    return samples.withColumn("labels", F.map_concat(F.col("labels"), F.transform_keys(fresh, lambda k, v: renamed(k))))
 
 
 def series_key() -> Column:
-    return F.struct(F.col("metric"), F.array_sort(F.map_entries("labels")).alias("entries"))
+    return F.struct(F.col("metric"), F.sort_array(F.map_entries("labels")).alias("entries"))
 
 
 def label(name: str) -> Column:
@@ -79,9 +78,9 @@ def late_sample_summary(classified: DataFrame) -> DataFrame:
 
 def kept_samples(samples: DataFrame) -> DataFrame:
     """One row per series and time, the lowest seq of those resent, without what is too old."""
-    return (samples.where(F.col("status") != "too_old").groupBy("series", "ts")
-            .agg(F.min_by(F.struct("value", "labels"), F.col("seq")).alias("_s"))
-            .select("series", "ts", "_s.value", "_s.labels"))
+    before = F.lag("ts").over(Window.partitionBy("series").orderBy("ts", "seq"))
+    kept = samples.where(F.col("status") != "too_old").select("series", "ts", "value", "labels", before.alias("_before"))
+    return kept.where(F.col("_before").isNull() | (F.col("ts") > F.col("_before"))).drop("_before")
 
 
 def ticks_of(ts: Column, step_s: int = STEP_S, lookback_s: int = LOOKBACK_S) -> Column:
@@ -95,16 +94,19 @@ def ticks_of(ts: Column, step_s: int = STEP_S, lookback_s: int = LOOKBACK_S) ->
 def instants(kept: DataFrame, ticks: DataFrame | None = None, step_s: int = STEP_S, lookback_s: int = LOOKBACK_S) -> DataFrame:
     """Each series' newest kept sample at every tick with data, or only at the given ``ticks``.
 
-    Each sample is copied to the ticks whose window holds it and the newest per (series, tick) wins;
-    partial aggregation keeps the copies local before the shuffle.
+    A sample is the newest from its own time until the series' next one, so it is copied only to the ticks between,
+    as long as their window holds it.
     """
-    copies = kept.select("series", "ts", "value", "labels", F.explode(ticks_of(F.col("ts"), step_s, lookback_s)).alias("_tick_us"))
+    step, us = F.lit(step_s * 1_000_000), F.unix_micros("ts")
+    following = F.unix_micros(F.lead("ts").over(Window.partitionBy("series").orderBy("ts")))
+    end = F.least(us + F.lit(lookback_s * 1_000_000), F.col("_next")) - 1
+    first, last = us + F.pmod(-us, step), end - F.pmod(end, step)
+    newest = kept.select("series", "ts", "value", "labels", following.alias("_next")).select(
+        "series", "ts", "value", "labels", F.explode(F.when(first <= last, F.sequence(first, last, step))).alias("_tick_us"))
     if ticks is not None:
-        copies = copies.join(ticks, "_tick_us", "left_semi")
-    return (copies.groupBy("series", "_tick_us")
-            .agg(F.max_by(F.struct(F.col("ts").alias("sample_ts"), "value", "labels"), F.col("ts")).alias("_i"))
-            .select(F.timestamp_micros("_tick_us").alias("eval_ts"), F.col("series.metric").alias("metric"),
-                    "_i.labels", "_i.sample_ts", "_i.value"))
+        newest = newest.join(ticks, "_tick_us", "left_semi")
+    return newest.select(F.timestamp_micros("_tick_us").alias("eval_ts"), F.col("series.metric").alias("metric"),
+                         "labels", F.col("ts").alias("sample_ts"), "value")
 
 
 def sample_instants(classified: DataFrame, step_s: int = STEP_S, lookback_s: int = LOOKBACK_S) -> DataFrame:
