@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from tidemark.plans import streams
+from tidemark.plans import changes, streams
 
 TABLES = {"consume_purchases": ["topic_records", "registry_schemas"],
           "metric_rollup_stream": ["metric_samples"],
@@ -20,3 +20,15 @@ def test_small_files_share_a_batch(spark, tmp_path, data_dir, name):
         rows.repartition(3).write.parquet(f"{tmp_path}/{table}.parquet")
     assert getattr(streams, name)(spark, str(tmp_path), f"{tmp_path}/job").count() > 0
     assert [f for f in os.listdir(f"{tmp_path}/job/checkpoint/commits") if f.isdigit()] == ["0"]
+
+
+def test_replay_keeps_no_log_position_in_state(spark, tmp_path, data_dir):
+    """Copies of a change in a later batch change nothing, and no state store grows with the log."""
+    for table in TABLES["replay_assignments_stream"]:
+        spark.read.parquet(f"{data_dir}/sf0.001/{table}.parquet").coalesce(1).write.parquet(f"{tmp_path}/{table}.parquet")
+    rows = lambda df: sorted(map(str, df.collect()))
+    first = rows(streams.replay_assignments_stream(spark, str(tmp_path), f"{tmp_path}/job"))
+    spark.read.parquet(f"{data_dir}/sf0.001/raw_changes.parquet").coalesce(1).write.mode("append").parquet(f"{tmp_path}/raw_changes.parquet")
+    again = rows(streams.replay_assignments_stream(spark, str(tmp_path), f"{tmp_path}/job"))
+    assert first == again == rows(changes.replay_assignments(spark, str(tmp_path)))
+    assert not os.path.exists(f"{tmp_path}/job/checkpoint/state")

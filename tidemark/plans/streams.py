@@ -15,7 +15,7 @@ from tidemark.functions.ordered import running_max_before
 from tidemark.operators import cdc, envelopes, metrics, replay
 from tidemark.operators import topics as TP
 from tidemark.plans.topics import PURCHASE_V1, audit_lines
-from tidemark.schemas import ASSIGNMENT_FIELDS, RAW_CHANGES_SCHEMA, TIMESTAMP_FIELDS, TOPIC_SCHEMA
+from tidemark.schemas import ASSIGNMENT_FIELDS, EVENT_COLUMNS, RAW_CHANGES_SCHEMA, TIMESTAMP_FIELDS, TOPIC_SCHEMA
 from tidemark.session import ensure_utc, run_dir
 from tidemark.sources.tables import read_table, table_path
 from tidemark.streaming.runner import batch_path, read_batches, run_available
@@ -44,11 +44,6 @@ def _published(spark: SparkSession, base: str, most: int | None = None) -> DataF
     return spark.read.parquet(f"{base}/v={newest.agg(F.max('id')).first()[0]:012d}")
 
 
-def _raw_once(spark: SparkSession, root: str) -> DataFrame:
-    """Raw change rows, each log position once across all batches (state-store dedupe)."""
-    return _stream(spark, root, "raw_changes", RAW_CHANGES_SCHEMA).dropDuplicates(["seq"])
-
-
 def _raw_stream(spark: SparkSession, root: str) -> DataFrame:
     return _stream(spark, root, "raw_changes", RAW_CHANGES_SCHEMA)
 
@@ -141,7 +136,8 @@ def replay_assignments_stream(spark: SparkSession, root: str, folder: str | None
     The state keeps the last seq and delete markers per id, so late, repeated
     and reordered changes cannot resurrect or roll back a row.  It lies in hash buckets of ids: a batch
     rewrites the buckets it changes, and a manifest, written last, names the version of each.  A restart
-    must see the same snapshot, whose size sets the number of buckets unless it is given.
+    must see the same snapshot, whose size sets the number of buckets unless it is given.  Of a seq's copies in
+    several batches the first batch's counts; each batch lists its seqs for that, and reads the others' lists in its range of the log.
     """
     base = folder or run_dir(spark, "replay_stream")
     snapshot = read_table(spark, root, "assignments_snapshot")
@@ -151,15 +147,21 @@ def replay_assignments_stream(spark: SparkSession, root: str, folder: str | None
         _publish_buckets(_bucketed(replay.snapshot_state(snapshot), buckets), f"{base}/state", 0, [])
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
-        changes = _bucketed(replay.change_state(envelopes.decode_envelopes(df).where(F.col("seq") > F.lit(position))), buckets).persist()
+        c = envelopes.classify_changes(df.where(F.col("seq") > F.lit(position)))
+        new = envelopes.first_copies(c.select("seq", "arrived_at", "copy", envelopes.is_valid(c).alias("valid"), *EVENT_COLUMNS[1:])).persist()
+        new.select("seq").write.mode("overwrite").parquet(batch_path(base + "/seqs", batch_id))
+        low, high = spark.read.schema("seq long").parquet(batch_path(base + "/seqs", batch_id)).agg(F.min("seq"), F.max("seq")).first()
+        seen = spark.read.schema("seq long, batch long").parquet(base + "/seqs").where((F.col("batch") < batch_id) & F.col("seq").between(low, high))
+        events = new.where("valid").join(seen.select("seq"), "seq", "left_anti") if batch_id else new.where("valid")
+        changes = _bucketed(replay.change_state(events), buckets)
         touched = {r.bucket for r in changes.select("bucket").distinct().collect()}
         # A batch that runs again starts from the version before it, whatever it published the first time.
         manifest = spark.read.parquet(f"{base}/state/manifest/v={batch_id:012d}").collect()
         current = _buckets(spark, f"{base}/state", [m for m in manifest if m.bucket in touched])
         _publish_buckets(_bucketed(replay.merge_state(current, changes), buckets), f"{base}/state", batch_id + 1, manifest)
-        changes.unpersist()
+        new.unpersist()
 
-    run_available(_raw_once(spark, root), on_batch, base + "/checkpoint")
+    run_available(_raw_stream(spark, root), on_batch, base + "/checkpoint")
     return maintained_assignments(spark, base)
 
 
