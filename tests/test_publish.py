@@ -46,3 +46,13 @@ def test_a_stopped_run_goes_on_without_loss_or_repeat(spark, tmp_path, data_dir,
     marks = [r.events for r in spark.read.parquet(f"{folder}/run-*/progress-*").collect()]
     assert sorted(marks)[-1] == (whole + 27) // 10 * 10 and len(set(marks)) == len(marks)
     assert topics.cdc_publish_changes(spark, root, folder=folder).count() == whole + 27
+
+
+def test_events_are_encoded_after_they_are_sorted(spark, tmp_path, data_dir, monkeypatch):
+    for table in ("registry_schemas", "assignments_snapshot"):
+        spark.read.parquet(f"{data_dir}/sf0.001/{table}.parquet").limit(20).write.parquet(f"{tmp_path}/{table}.parquet")
+    changes(spark, range(20)).write.parquet(f"{tmp_path}/raw_changes.parquet")
+    number, encoded = topics.numbered, []
+    monkeypatch.setattr(topics, "numbered", lambda df, *order: encoded.append("value" in df.columns) or number(df, *order))
+    assert topics.cdc_publish_changes(spark, str(tmp_path), folder=f"{tmp_path}/topic").count() == 20
+    assert encoded and not any(encoded)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -172,8 +173,8 @@ def _encoded_stage(df: DataFrame, name: str, value: F.Column) -> DataFrame:
     return df.select("*", F.explode(F.array(value)).alias(name))
 
 
-def encode_changes(events: DataFrame, registry: DataFrame, partitions: int = 3) -> DataFrame:
-    """Events as rows of the change topic, keyed and routed by pool.
+def encode_changes(events: DataFrame, registry: DataFrame, partitions: int = 3, keep: Sequence[str] = ()) -> DataFrame:
+    """Events as rows of the change topic, keyed and routed by pool, with the columns to ``keep``.
 
     The envelope is encoded field group by field group (before image, after
     image, tail) so each generated method stays small.
@@ -184,7 +185,7 @@ def encode_changes(events: DataFrame, registry: DataFrame, partitions: int = 3)
     names: dict = {}
     from tidemark.functions.avro import _named_types
     _named_types(schema, names)
-    staged = events.select("seq", "id", "op", "ts_ms", "after_poolKey", "before_poolKey", env.alias("_env"))
+    staged = events.select("seq", "id", "op", "ts_ms", "after_poolKey", "before_poolKey", env.alias("_env"), *keep)
     staged = _encoded_stage(staged, "_eb", encode(fields["before"], F.col("_env.before"), names))
     staged = _encoded_stage(staged, "_ea", encode(fields["after"], F.col("_env.after"), names))
     staged = _encoded_stage(staged, "_et", F.concat(encode(fields["op"], F.col("_env.op"), names),
@@ -194,7 +195,7 @@ def encode_changes(events: DataFrame, registry: DataFrame, partitions: int = 3)
         "seq", F.col("id").alias("row_id"), "op", F.lit(CHANGE_TOPIC).alias("topic"),
         partition_for(rk, partitions).alias("partition"), rk.alias("routing_key"),
         F.encode(F.coalesce("after_poolKey", "before_poolKey"), "UTF-8").alias("key"),
-        F.concat(frame_header(CHANGE_SCHEMA_ID), "_eb", "_ea", "_et").alias("value"))
+        F.concat(frame_header(CHANGE_SCHEMA_ID), "_eb", "_ea", "_et").alias("value"), *keep)
 
 
 LEDGER = "step int, path string, partition int, next_offset long, events long"
@@ -243,7 +244,9 @@ def _publish_step(events: DataFrame, registry: DataFrame, base: str, run: str, p
         offsets[r.partition] = r.next_offset
     path = f"{base}/{run}/topic-{step}"
     first = F.element_at(F.create_map(*[F.lit(x) for item in offsets.items() for x in item]), F.col("partition"))
-    rows = numbered(encode_changes(events, registry, partitions), "partition", ["seq", "row_id"], "offset")
+    # Sorting reads its input twice, so events are encoded after it.
+    routed = events.withColumn("partition", partition_for(routing_key(F.col("after_poolKey"), F.col("before_poolKey")), partitions))
+    rows = encode_changes(numbered(routed, "partition", ["seq", "id"], "offset"), registry, partitions, keep=["offset"])
     rows.withColumn("offset", (F.col("offset") + first).cast("long")).sortWithinPartitions("partition", "offset").write.parquet(path)
     written = spark.read.parquet(path)
     marks = numbered(written.select("topic", "seq", "row_id"), "topic", ["seq", "row_id"], "events").withColumn("events", F.col("events") + 1 + total)
