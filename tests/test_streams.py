@@ -5,6 +5,7 @@ import os
 import pytest
 
 from tidemark.plans import changes, streams
+from tidemark.streaming.runner import run_available
 
 TABLES = {"consume_purchases": ["topic_records", "registry_schemas"],
           "metric_rollup_stream": ["metric_samples"],
@@ -32,3 +33,10 @@ def test_replay_keeps_no_log_position_in_state(spark, tmp_path, data_dir):
     again = rows(streams.replay_assignments_stream(spark, str(tmp_path), f"{tmp_path}/job"))
     assert first == again == rows(changes.replay_assignments(spark, str(tmp_path)))
     assert not os.path.exists(f"{tmp_path}/job/checkpoint/state")
+
+
+def test_a_batch_used_once_is_not_stored(spark, tmp_path):
+    spark.range(5).write.parquet(f"{tmp_path}/in")
+    stored = []
+    run_available(spark.readStream.schema("id long").parquet(f"{tmp_path}/in"), lambda df, batch: stored.append(df.is_cached or df.storageLevel.useMemory), f"{tmp_path}/checkpoint")
+    assert stored == [False]

@@ -204,9 +204,11 @@ def stream_late_samples(spark: SparkSession, root: str, folder: str | None = Non
     allowance = F.expr(f"INTERVAL {metrics.LATE_TOLERANCE_S} SECONDS")
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
+        df.persist()
         seen = running_max_before(df, "seq", "ts", name="_newest")
         in_time = seen.where(F.col("_newest").isNull() | (F.col("ts") >= F.col("_newest") - allowance))
         in_time.select(df.columns).write.mode("overwrite").parquet(batch_path(base + "/admitted", batch_id))
+        df.unpersist()
 
     run_available(_samples_stream(spark, root), on_batch, base + "/checkpoint")
     return spark.read.parquet(base + "/admitted").drop("batch")

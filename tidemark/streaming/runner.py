@@ -13,16 +13,9 @@ def run_available(stream: DataFrame, on_batch: Callable[[DataFrame, int], None],
 
     ``on_batch`` must write its output under the batch id (overwrite), so a
     batch replayed after a failure replaces its own files and nothing doubles.
-    A batch is computed once, however many outputs it has.
+    A batch is not kept between its uses, so ``on_batch`` persists what it needs more than once.
     """
-    def kept(df: DataFrame, batch_id: int) -> None:
-        df.persist()
-        try:
-            on_batch(df, batch_id)
-        finally:
-            df.unpersist()
-
-    q = (stream.writeStream.foreachBatch(kept)
+    q = (stream.writeStream.foreachBatch(on_batch)
          .option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     q.awaitTermination()
