@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from tidemark.operators import envelopes
 from tidemark.plans import changes, streams
 from tidemark.streaming.runner import run_available
 
@@ -40,3 +41,15 @@ def test_a_batch_used_once_is_not_stored(spark, tmp_path):
     stored = []
     run_available(spark.readStream.schema("id long").parquet(f"{tmp_path}/in"), lambda df, batch: stored.append(df.is_cached or df.storageLevel.useMemory), f"{tmp_path}/checkpoint")
     assert stored == [False]
+
+
+def test_seqs_of_one_batch_are_chosen_once(spark, tmp_path, data_dir, monkeypatch):
+    raw = spark.read.parquet(f"{data_dir}/sf0.001/raw_changes.parquet")
+    raw.coalesce(1).write.parquet(f"{tmp_path}/raw_changes.parquet")
+    choose, calls = envelopes.first_copies, []
+    monkeypatch.setattr(envelopes, "first_copies", lambda df: calls.append(1) or choose(df))
+    got = streams.cdc_stream_decode(spark, str(tmp_path), f"{tmp_path}/job")
+    assert len(calls) == 1
+    raw.limit(50).coalesce(1).write.mode("append").parquet(f"{tmp_path}/raw_changes.parquet")
+    again = streams.cdc_stream_decode(spark, str(tmp_path), f"{tmp_path}/job")
+    assert len(calls) == 3 and sorted(map(str, got.collect())) == sorted(map(str, again.collect()))

@@ -61,10 +61,18 @@ def cdc_stream_decode(spark: SparkSession, root: str, folder: str | None = None)
 
     run_available(_raw_stream(spark, root), on_batch, base + "/checkpoint")
     copies = spark.read.parquet(base + "/copies")
-    events, rejects = envelopes.events_and_rejects(envelopes.first_copies(copies.drop("batch")))
+    # Each batch holds a seq once, so only seqs of several batches are left to choose from.
+    repeated = copies.groupBy("seq").agg(F.count("*").alias("n")).where("n > 1").select("seq").persist()
+    if repeated.count():
+        chosen = envelopes.first_copies(copies.drop("batch").join(repeated, "seq", "left_semi"))
+        once = copies.join(repeated, "seq", "left_anti").drop("batch").unionByName(chosen)
+    else:
+        once = copies.drop("batch")
+    events, rejects = envelopes.events_and_rejects(once)
     version = copies.agg(F.max("batch")).first()[0] or 0
     _publish(rejects, base + "/rejects", version)
     _publish(events, base + "/events", version)
+    repeated.unpersist()
     return _published(spark, base + "/events")
 
 
